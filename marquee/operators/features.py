@@ -155,9 +155,8 @@ def standardize(df: DataFrame, cols: Sequence[str], train_filter: Column | None
 
 def iqr_fences(train: DataFrame, col: str, k: float = 1.5) -> tuple[Column, Column]:
     """Lower and upper interquartile fences of ``col`` fitted on ``train`` (linear quartiles)."""
-    q = train.select(F.percentile(col, F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    q1 = q.select(F.col("q")[0]).scalar()
-    q3 = q.select(F.col("q")[1]).scalar()
+    q = train.select(F.percentile(col, F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    q1, q3 = q[0], q[1]
     return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
 
 
