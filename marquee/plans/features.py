@@ -23,6 +23,34 @@ FEATURE_COLUMNS = (
 SIDE_COLUMNS = ("budget", "worldwide_gross", "genre", "creative_type")
 
 
+PAGE_COLUMNS = ("genre", "franchise", "runtime_minutes", "creative_type", "production_companies",
+                "production_countries", "languages")
+
+
+def assemble_features(listing: DataFrame, pages: DataFrame, crew: DataFrame, interest_rows: DataFrame
+                      ) -> DataFrame:
+    """Feature rows from their inputs, all keyed by ``listing_id``.
+
+    ``listing``: typed listing rows; ``pages``: page fields per listing row;
+    ``crew``: director and writer id lists; ``interest_rows``: interest means.
+    Every join is on ``listing_id``, so the inputs can be stored stage tables.
+    """
+    prior = catalog.prior_gross(
+        listing.select("listing_id", "release_date", "worldwide_gross")
+        .join(crew.select("listing_id", "directors", "writers"), "listing_id", "left"),
+        {"director_avg_gross": "directors", "writer_avg_gross": "writers"},
+    ).select("listing_id", "director_avg_gross", "writer_avg_gross")
+    rows = (listing.join(pages.select("listing_id", *PAGE_COLUMNS), "listing_id", "left")
+            .join(prior, "listing_id", "left")
+            .join(interest_rows.select("listing_id", "interest_avg"), "listing_id", "left"))
+    rows = features.label_success(rows)
+    rows = features.log_features(rows)
+    rows = features.calendar_features(rows)
+    rows = features.flag_features(rows)
+    rows = features.count_features(rows)
+    return rows.select(*FEATURE_COLUMNS, *SIDE_COLUMNS)
+
+
 def film_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing film with every feature and the raw inputs beside them.
 
@@ -33,29 +61,17 @@ def film_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = linkage.catalog_year_summary(
         linkage.title_candidates(tables.load(spark, data_dir, "titles")))
     matched = linkage.match_nearest_year(films, summary)
-    crew = catalog.crew_names(spark, data_dir,
-                              matched.select("tconst").filter(F.col("tconst").isNotNull()))
-    prior = catalog.prior_gross(
-        matched.select("listing_id", "tconst", "release_date", "worldwide_gross").join(crew, "tconst", "left"),
-        {"director_avg_gross": "directors", "writer_avg_gross": "writers"},
-    ).select("listing_id", "director_avg_gross", "writer_avg_gross")
+    crew_ids = catalog.crew_names(spark, data_dir,
+                                  matched.select("tconst").filter(F.col("tconst").isNotNull()))
+    crew = matched.select("listing_id", "tconst").join(crew_ids, "tconst", "left")
     interest_rows = signals.pre_release_interest(
         matched.filter(F.col("release_year") > interest.MIN_YEAR).select("listing_id", "tconst", "release_date"),
-        tables.load(spark, data_dir, "search_interest"), interest.AS_OF, interest.WINDOW_DAYS,
-    ).select("listing_id", "interest_avg")
+        tables.load(spark, data_dir, "search_interest"), interest.AS_OF, interest.WINDOW_DAYS)
     resolved = details.resolve_pages(films, details.ok_pages(spark, data_dir).select(
         "url", "fetch_id", "fetched_at"))
     facts = details.page_facts(spark, data_dir, ["details"], ["fetch_id"])
-    rows = (films.join(resolved.select("listing_id", "fetch_id"), "listing_id", "left")
-            .join(facts, "fetch_id", "left")
-            .join(prior, "listing_id", "left")
-            .join(interest_rows, "listing_id", "left"))
-    rows = features.label_success(rows)
-    rows = features.log_features(rows)
-    rows = features.calendar_features(rows)
-    rows = features.flag_features(rows)
-    rows = features.count_features(rows)
-    return rows.select(*FEATURE_COLUMNS, *SIDE_COLUMNS)
+    pages = resolved.select("listing_id", "fetch_id").join(facts, "fetch_id", "left")
+    return assemble_features(films, pages, crew, interest_rows)
 
 
 def film_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,8 +39,10 @@ def pre_release_interest(spark: SparkSession, data_dir: str, out_dir: str | None
         saved = spark.read.parquet(path)
         todo = saved.filter(F.col("interest_avg").isNull()).select("listing_id", "tconst", "release_date")
         fresh = signals.pre_release_interest(todo, series, AS_OF, WINDOW_DAYS)
-        result = linkage.fill_missing(saved, fresh.select("listing_id", "interest_avg"),
-                                      "listing_id", "interest_avg").checkpoint(eager=True)
+        filled = linkage.fill_missing(saved, fresh.select("listing_id", "interest_avg"),
+                                      "listing_id", "interest_avg")
+        result = io.materialize(spark, filled.select("listing_id", "tconst", "release_date", "interest_avg"),
+                                f"{out}/_staging/pre_release_interest")
     else:
         result = signals.pre_release_interest(films, series, AS_OF, WINDOW_DAYS)
     result = result.select("listing_id", "tconst", "release_date", "interest_avg")

@@ -39,12 +39,12 @@ def upsert_reviews(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 def merge_review_table(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
     """Upsert ``fetched`` into the review table stored at ``path`` and return it.
 
-    The merged result is checkpointed before the overwrite, so the old files are
-    no longer needed when they are replaced.
+    The merged result is written to a staging folder beside the table before the
+    overwrite, so the old files are no longer needed when they are replaced.
     """
     if io.is_complete(spark, path):
         stored = spark.read.parquet(path)
-        merged = upsert_reviews(stored, fetched).checkpoint(eager=True)
+        merged = io.materialize(spark, upsert_reviews(stored, fetched), path.rstrip("/") + "_staging")
     else:
         merged = latest_reviews(fetched)
     io.write_table(merged, path)

@@ -125,3 +125,12 @@ def stage(spark: SparkSession, df: DataFrame, out: str | None, name: str,
     path = f"{out}/{name}"
     write_table(df, path, partition_by=partition_by)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return the stored copy (cuts the lineage).
+
+    Used before overwriting a table the frame was computed from.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
