@@ -37,10 +37,10 @@ def classifier(kind: str, label: str = "label"):
     if kind == "tree":
         return DecisionTreeClassifier(labelCol=label, maxDepth=5, minInstancesPerNode=5, seed=SEED)
     if kind == "forest":
-        return RandomForestClassifier(labelCol=label, numTrees=100, maxDepth=6, minInstancesPerNode=3,
+        return RandomForestClassifier(labelCol=label, numTrees=60, maxDepth=6, minInstancesPerNode=3,
                                       seed=SEED)
     if kind == "boosted":
-        return GBTClassifier(labelCol=label, maxIter=40, maxDepth=3, stepSize=0.1, seed=SEED)
+        return GBTClassifier(labelCol=label, maxIter=30, maxDepth=3, stepSize=0.1, seed=SEED)
     raise ValueError(f"unknown model kind {kind!r}")
 
 

@@ -44,6 +44,31 @@ def fit_vocabulary(train: DataFrame, tokens_col: str, max_terms: int = 5000) ->
     return vocab, idf
 
 
+def fit_vocabularies(train: DataFrame, token_cols: Sequence[str], max_terms: int = 5000
+                     ) -> dict[str, tuple[list[str], list[float]]]:
+    """``fit_vocabulary`` for several token columns in a single aggregation job.
+
+    Terms are counted per (column, term) with map-side partial aggregation;
+    a ranking window with a group limit keeps ``max_terms`` rows per column,
+    so at most ``len(token_cols) * max_terms`` rows reach the driver.
+    """
+    from pyspark.sql import Window
+    docs = train.select(F.monotonically_increasing_id().alias("_d"), *token_cols)
+    long = docs.select("_d", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("col"), F.col(c).alias("toks")) for c in token_cols])).alias("x"))
+    terms = long.select("_d", "x.col", F.explode("x.toks").alias("t"))
+    stats = terms.groupBy("col", "t").agg(F.count(F.lit(1)).alias("tf"), F.count_distinct("_d").alias("df"))
+    w = Window.partitionBy("col").orderBy(F.col("tf").desc(), F.col("t"))
+    top = stats.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max_terms)
+    n_docs = F.lit(docs.select(F.count(F.lit(1))).scalar())
+    rows = top.select("col", "t", "df", "_r", n_docs.alias("n")).collect()
+    out: dict[str, tuple[list[str], list[float]]] = {c: ([], []) for c in token_cols}
+    for r in sorted(rows, key=lambda r: (r["col"], r["_r"])):
+        out[r["col"]][0].append(r["t"])
+        out[r["col"]][1].append(math.log((1 + r["n"]) / (1 + r["df"])) + 1)
+    return out
+
+
 def tfidf_block(df: DataFrame, tokens_col: str, vocab: list[str], idf: list[float], out: str) -> DataFrame:
     """Sparse L2-normalised TF-IDF vector of ``tokens_col`` over the fitted vocabulary."""
     if not vocab:

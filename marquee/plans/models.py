@@ -32,25 +32,26 @@ def _metrics(model, rows: DataFrame, kind: str) -> DataFrame:
 
 
 def fit_hit_models(spark: SparkSession, data_dir: str, choose: bool = True):
-    """Fit every model kind on the labelled training rows.
+    """Fit every model kind on training rows and pick one on held-back training rows.
 
-    Returns (models by kind, labelled rows, the kind chosen on a validation
-    slice of the training rows, or None when ``choose`` is false).  The
-    labelled rows are cached for the fits.
+    Each kind is fitted once, on the training rows outside a validation slice
+    (an independent key hash, a fifth of the training rows); the kind with the
+    best validation F1 is chosen.  Returns (models by kind, labelled rows,
+    chosen kind or None).  The labelled rows are cached for the fits.
     """
     rows = hit_rows(spark, data_dir).filter(F.col("success_class").isNotNull())
     rows = rows.select("listing_id", "split", "success_class", *models.HIT_FEATURES).persist()
-    train = rows.filter(F.col("split") == "train")
-    # Validation slice of the training rows, by an independent key hash.
     in_valid = F.abs(F.xxhash64("listing_id")) % 5 == 0
+    train = rows.filter(F.col("split") == "train")
     fitting, valid = train.filter(~in_valid), train.filter(in_valid)
-    best, best_f1 = (MODEL_KINDS[0] if choose else None), -1.0
-    for kind in (MODEL_KINDS if choose else ()):
-        m = models.fit_classifier(fitting, kind)
-        f1 = _metrics(m, valid.withColumn("split", F.lit("valid")), kind).first()
-        if f1 is not None and f1["f1"] > best_f1:
-            best, best_f1 = kind, f1["f1"]
-    fitted = {kind: models.fit_classifier(train, kind) for kind in MODEL_KINDS}
+    fitted = {kind: models.fit_classifier(fitting, kind) for kind in MODEL_KINDS}
+    best = None
+    if choose:
+        scores = {}
+        for kind, m in fitted.items():
+            r = _metrics(m, valid.withColumn("split", F.lit("valid")), kind).first()
+            scores[kind] = r["f1"] if r is not None else -1.0
+        best = max(MODEL_KINDS, key=lambda k: (scores[k], -MODEL_KINDS.index(k)))
     return fitted, rows, best
 
 
@@ -151,8 +152,9 @@ def tfidf_blocks(rows: DataFrame, train_filter, max_terms: int = 5000, stop_word
     for block in TEXT_BLOCKS:
         rows = rows.withColumn(block + "_tokens", text_vectors.tokens(block, stop))
     train = rows.filter(train_filter)
+    fitted = text_vectors.fit_vocabularies(train, [b + "_tokens" for b in TEXT_BLOCKS], max_terms)
     for block in TEXT_BLOCKS:
-        vocab, idf = text_vectors.fit_vocabulary(train, block + "_tokens", max_terms)
+        vocab, idf = fitted[block + "_tokens"]
         rows = text_vectors.tfidf_block(rows, block + "_tokens", vocab, idf, block + "_tfidf")
     return rows.drop(*[b + "_tokens" for b in TEXT_BLOCKS])
 

@@ -151,4 +151,5 @@ def parse_pages(pages: DataFrame, keys: Sequence[str] = ("fetch_id",), body: str
                     records.append(key_values + element)
             yield pd.DataFrame.from_records(records, columns=keys + names)
 
-    return pages.select(*keys, body).mapInPandas(run, schema)
+    from marquee.sources.io import spread_for_python
+    return spread_for_python(pages.select(*keys, body)).mapInPandas(run, schema)
