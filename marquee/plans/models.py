@@ -40,7 +40,7 @@ def fit_hit_models(spark: SparkSession, data_dir: str, choose: bool = True):
     chosen kind or None).  The labelled rows are cached for the fits.
     """
     rows = hit_rows(spark, data_dir).filter(F.col("success_class").isNotNull())
-    rows = rows.select("listing_id", "split", "success_class", *models.HIT_FEATURES).persist()
+    rows = io.cut_lineage(rows.select("listing_id", "split", "success_class", *models.HIT_FEATURES))
     in_valid = F.abs(F.xxhash64("listing_id")) % 5 == 0
     train = rows.filter(F.col("split") == "train")
     fitting, valid = train.filter(~in_valid), train.filter(in_valid)
@@ -180,8 +180,8 @@ def train_revenue_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(gross, "listing_id").filter(F.col("worldwide_gross").isNotNull())
             .withColumn("label", F.col("worldwide_gross").cast("double")))
     inputs = [b + "_tfidf" for b in TEXT_BLOCKS] + ["budget_z", "runtime_minutes_z", "release_year_z"]
-    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).select(
-        "listing_id", "split", "label", "features").persist()
+    rows = io.cut_lineage(VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).select(
+        "listing_id", "split", "label", "features"))
     model = models.fit_ridge(rows.filter(F.col("split") == "train"), "features", "label", alpha=1.0)
     pred = model.transform(rows)
     metrics = evaluation.regression_metrics(pred, "split", "label", "prediction")

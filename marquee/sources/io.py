@@ -147,3 +147,19 @@ def spread_for_python(df: DataFrame, min_partitions: int | None = None) -> DataF
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A copy of ``df`` whose plan is a plain scan, for inputs used by many jobs.
+
+    Checkpoints to the session's checkpoint folder (a shared folder on a
+    cluster), which also lets lost executors recover from the saved copy.
+    Without a checkpoint folder the rows are cached instead.  Model fits run
+    many small jobs, and re-planning a long lineage for each costs more than
+    the fit itself.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    df = df.persist()
+    df.count()
+    return df
