@@ -149,3 +149,41 @@ def summarize_pages(elements: DataFrame, keys: Sequence[str], rules: Sequence[st
     if "gross" in rules:
         out = out.withColumn("revenue", F.coalesce("worldwide_gross", "domestic_gross"))
     return out
+
+
+def listing_rows(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of each page's first table, header row skipped, rows under six cells ignored:
+    rank, release date, title and the three money columns, typed as the listing is."""
+    from marquee.functions.parse import money_digits, parse_date
+    first = elements.filter(F.col("kind") == "table").groupBy(*keys).agg(F.min("table_pos").alias("_first"))
+    rows = (elements.filter(_is_row() & (F.col("row_no") > 1) & (F.size("cells") >= 6))
+            .join(first, list(keys)).filter(F.col("table_pos") == F.col("_first")))
+    text = {i: strip_space(_cell(i)["text"]) for i in range(1, 7)}
+    rank = F.translate(text[1], ",", "")
+    return rows.select(
+        *keys, "row_no", F.when(rank.rlike("^[0-9]+$"), rank.try_cast("int")).alias("rank"),
+        parse_date(text[2]).alias("release_date"), text[3].alias("title"),
+        money_digits(text[4]).alias("budget"), money_digits(text[5]).alias("domestic_gross"),
+        money_digits(text[6]).alias("worldwide_gross"))
+
+
+# Classes that mark the parts of a review article.
+REVIEW_PARTS = {"date": ("review-date",), "title": ("title",), "body": ("text", "content")}
+
+
+def review_articles(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per review article: date and title text (trimmed) and the body's text
+    nodes joined by a line break; a missing part is ''."""
+    texts = elements.filter(F.col("kind") == "text")
+
+    def part(name: str) -> Column:
+        cond = F.col("cls").isin(*REVIEW_PARTS[name])
+        return F.array_sort(F.collect_list(F.when(cond, F.struct("pos", F.col("heading").alias("t")))))
+
+    arts = texts.groupBy(*keys, F.col("table_pos").alias("article_pos")).agg(
+        part("date").alias("_d"), part("title").alias("_t"), part("body").alias("_b"))
+    joined = {k: F.transform(k, lambda x: x["t"]) for k in ("_d", "_t", "_b")}
+    return arts.select(*keys, "article_pos",
+                       strip_space(F.array_join(joined["_d"], "")).alias("date"),
+                       strip_space(F.array_join(joined["_t"], "")).alias("title"),
+                       F.array_join(joined["_b"], "\n").alias("body"))

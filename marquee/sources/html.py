@@ -7,7 +7,10 @@ One ``mapInPandas`` step parses each page with the standard library's
   appear downstream),
 * a ``heading`` row per finished ``h1``-``h6`` element with its text,
 * a ``table`` row per table start,
-* a ``row`` row per finished table row with its ``td`` cells (text and link texts).
+* a ``row`` row per finished table row with its ``td`` cells (text and link texts),
+* a ``text`` row per text node inside an ``article`` element, with the
+  article's position (``table_pos``) and the class of the nearest enclosing
+  element that has one (``cls``).
 
 Rows left unfinished where a truncated body ends are not emitted.  A page that
 fails to parse keeps whatever was emitted before the failure; it never fails
@@ -35,9 +38,11 @@ ELEMENT_FIELDS = [
     T.StructField("row_no", T.IntegerType()),
     T.StructField("heading", T.StringType()),
     T.StructField("cells", T.ArrayType(CELL_TYPE)),
+    T.StructField("cls", T.StringType()),
 ]
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 class _ElementParser(HTMLParser):
@@ -49,6 +54,7 @@ class _ElementParser(HTMLParser):
         self.heading: list[str] | None = None
         self.heading_pos = 0
         self.link: list[str] | None = None
+        self.open: list[tuple[str, str | None, int]] = []
 
     # -- helpers -----------------------------------------------------------
     def _table(self):
@@ -71,16 +77,18 @@ class _ElementParser(HTMLParser):
             return
         self._close_cell()
         row = t["row"]
-        self.out.append(("row", row["pos"], t["pos"], row["no"], None, row["cells"]))
+        self.out.append(("row", row["pos"], t["pos"], row["no"], None, row["cells"], None))
         t["row"] = None
 
     # -- parser callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs) -> None:
         self.pos += 1
+        if tag not in _VOID:
+            self.open.append((tag, dict(attrs).get("class"), self.pos))
         t = self._table()
         if tag == "table":
             self.tables.append({"pos": self.pos, "rows": 0, "row": None, "cell": None})
-            self.out.append(("table", self.pos, self.pos, None, None, None))
+            self.out.append(("table", self.pos, self.pos, None, None, None, None))
         elif tag == "tr" and t is not None:
             self._close_row()
             t["rows"] += 1
@@ -95,6 +103,10 @@ class _ElementParser(HTMLParser):
             self.heading_pos = self.pos
 
     def handle_endtag(self, tag) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == tag:
+                del self.open[i:]
+                break
         t = self._table()
         if tag == "a" and self.link is not None and t is not None and t["cell"] is not None:
             t["cell"]["links"].append("".join(self.link).strip())
@@ -107,10 +119,15 @@ class _ElementParser(HTMLParser):
             self._close_row()
             self.tables.pop()
         elif tag in _HEADINGS and self.heading is not None:
-            self.out.append(("heading", self.heading_pos, None, None, "".join(self.heading), None))
+            self.out.append(("heading", self.heading_pos, None, None, "".join(self.heading), None, None))
             self.heading = None
 
     def handle_data(self, data) -> None:
+        article = next((p for tag, _, p in reversed(self.open) if tag == "article"), None)
+        if article is not None:
+            self.pos += 1
+            cls = next((c for _, c, _ in reversed(self.open) if c), None)
+            self.out.append(("text", self.pos, article, None, data, None, cls))
         if self.heading is not None:
             self.heading.append(data)
         t = self._table()
@@ -121,8 +138,8 @@ class _ElementParser(HTMLParser):
 
 
 def page_elements(body: str | None) -> list[tuple]:
-    """Element tuples (kind, pos, table_pos, row_no, heading, cells) of one page."""
-    out: list[tuple] = [("page", 0, None, None, None, None)]
+    """Element tuples (kind, pos, table_pos, row_no, heading, cells, cls) of one page."""
+    out: list[tuple] = [("page", 0, None, None, None, None, None)]
     if not body:
         return out
     parser = _ElementParser()
