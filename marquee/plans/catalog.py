@@ -267,3 +267,32 @@ SELECT f.listing_id,
     AS writer_avg_gross
 FROM f
 """
+
+
+def regional_catalog(titles: DataFrame, aliases: DataFrame, crew: DataFrame, people: DataFrame,
+                     values: DataFrame, region: str = "US", years: tuple[int, int] = (2015, 2025)
+                     ) -> DataFrame:
+    """Recent catalog movies released in ``region``: the first regional alias as title,
+    budget, revenue and release date by id (0 budgets are missing), and director and
+    writer names as space-separated name tokens.
+
+    ``aliases``: (titleId, ordering, title, region); ``values``: (tconst, budget,
+    revenue, release_date).
+    """
+    from marquee.functions.text import name_tokens
+    movies = cleaning.select_titles(titles, "movie", years).select(
+        "tconst", "primary_title", F.col("start_year_int").alias("start_year"))
+    regional = linkage.keep_first(
+        aliases.filter(F.col("region") == region).select(
+            F.col("titleId").alias("tconst"), "ordering", F.col("title").alias("regional_title")),
+        ["tconst"], [F.col("ordering"), F.col("regional_title")])
+    films = movies.join(regional.drop("ordering"), "tconst", "inner")
+    names = linkage.resolve_id_lists(io.dump_nulls(crew), "tconst", ["directors", "writers"],
+                                     io.dump_nulls(people).select("nconst", "primary_name"))
+    vals = values.select("tconst", F.when(F.col("budget") != 0, F.col("budget")).alias("budget"),
+                         "revenue", "release_date")
+    out = films.join(vals, "tconst", "left").join(names, "tconst", "left")
+    return out.select("tconst", "primary_title", "regional_title", "start_year", "budget", "revenue",
+                      "release_date",
+                      name_tokens(F.split("directors_names", ",")).alias("director_tokens"),
+                      name_tokens(F.split("writers_names", ",")).alias("writer_tokens"))
