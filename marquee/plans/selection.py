@@ -59,10 +59,8 @@ def learning_curve(spark: SparkSession, data_dir: str, kind: str = "forest") ->
     rows = io.cut_lineage(training_rows(spark, data_dir, feats).withColumn(
         "_size", F.abs(F.xxhash64("listing_id", F.lit("size"))) % 100))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), models.classifier(kind)])
-    out = []
-    for step in range(1, 11):
-        frac = step / 10
-        # Validation folds stay whole; only the rows a fold trains on are subsampled.
+
+    def one_size(step: int) -> tuple:
         sample = rows.filter(F.col("_size") < step * 10)
         cv = _cv(pipe, ParamGridBuilder().build(), sub_models=True).fit(sample)
         train_f1, n_train = [], []
@@ -70,8 +68,13 @@ def learning_curve(spark: SparkSession, data_dir: str, kind: str = "forest") ->
             part = sample.filter(F.col("fold") != k)
             n_train.append(part.count())
             train_f1.append(_f1().evaluate(cv.subModels[k][0].transform(part)))
-        out.append((frac, float(statistics.mean(n_train)), float(statistics.mean(train_f1)),
-                    float(statistics.pstdev(train_f1)), float(cv.avgMetrics[0]), float(cv.stdMetrics[0])))
+        return (step / 10, float(statistics.mean(n_train)), float(statistics.mean(train_f1)),
+                float(statistics.pstdev(train_f1)), float(cv.avgMetrics[0]), float(cv.stdMetrics[0]))
+
+    from concurrent.futures import ThreadPoolExecutor
+    # Sizes are independent; their fits run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
+        out = list(pool.map(one_size, range(1, 11)))
     rows.unpersist()
     return spark.createDataFrame(out, "train_fraction double, train_rows double, train_f1 double, "
                                       "train_f1_std double, cv_f1 double, cv_f1_std double")
