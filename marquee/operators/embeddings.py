@@ -33,7 +33,7 @@ def reduce_embeddings(df: DataFrame, key: str = "tconst", col: str = "mean_embed
 
     Uses min(k, rows, width) components, fixes each component's sign so its
     largest loading is positive, and pads with zeros to ``k`` columns.  Only the
-    component matrix (width x k) reaches the driver.
+    component matrix (width x k) reaches the Spark driver.
     """
     vec = df.select(key, array_to_vector(F.col(col).cast("array<double>")).alias("_v"))
     centred = StandardScaler(withMean=True, withStd=False, inputCol="_v", outputCol="_c").fit(vec).transform(vec)

@@ -50,7 +50,7 @@ def fit_vocabularies(train: DataFrame, token_cols: Sequence[str], max_terms: int
 
     Terms are counted per (column, term) with map-side partial aggregation;
     a ranking window with a group limit keeps ``max_terms`` rows per column,
-    so at most ``len(token_cols) * max_terms`` rows reach the driver.
+    so at most ``len(token_cols) * max_terms`` rows reach the Spark driver.
     """
     from pyspark.sql import Window
     docs = train.select(F.monotonically_increasing_id().alias("_d"), *token_cols)

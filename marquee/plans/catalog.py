@@ -151,7 +151,7 @@ def prior_average_gross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating what the jobs above return.
 
 _DUMP_INT = "CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
 

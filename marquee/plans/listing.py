@@ -81,7 +81,7 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return.
 
 TYPED_LISTING_SQL = r"""
 SELECT listing_id, page_start,

@@ -2,8 +2,8 @@
 feature selection and randomized plus grid search, all with key-hash folds.
 
 Fits of one step are independent, so they run as concurrent Spark jobs
-through ``CrossValidator(parallelism=...)``; the driver only loops over the
-handful of steps.  Only metrics reach the driver.
+through ``CrossValidator(parallelism=...)``; the Spark driver only loops over the
+handful of steps.  Only metrics reach the Spark driver.
 """
 
 from __future__ import annotations
