@@ -89,10 +89,15 @@ def is_train():
 
 
 def genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched listing rows with split, primary genre and the Action flag."""
+    """Enriched listing rows with split, primary genre and the Action flag.
+
+    Fitting reads these rows several times, so the lineage is cut once here
+    and the stored pages are parsed a single time.
+    """
     rows = _with_split(details.listing_details(spark, data_dir))
-    return rows.withColumns({"primary_genre": features.primary_genre("genre"),
-                             "genre_action": features.has_genre("genre", "Action")})
+    return io.cut_lineage(rows.select("listing_id", "split", "genre", "creative_type", "runtime_minutes")
+                          .withColumns({"primary_genre": features.primary_genre("genre"),
+                                        "genre_action": features.has_genre("genre", "Action")}))
 
 
 def encode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def encode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_runtime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runtime capped at interquartile fences fitted on training rows."""
-    rows = _with_split(film_rows(spark, data_dir).select("listing_id", "runtime_minutes"))
+    rows = io.cut_lineage(_with_split(film_rows(spark, data_dir).select("listing_id", "runtime_minutes")))
     capped = features.cap_outliers(rows, "runtime_minutes", "runtime_capped", is_train())
     return capped.select("listing_id", "runtime_minutes", "runtime_capped")
 
@@ -126,6 +131,7 @@ def impute_runtime_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _with_split(details.listing_details(spark, data_dir)).withColumn(
         "release_year", F.year("release_date"))
+    rows = io.cut_lineage(rows.select("listing_id", "split", "budget", "runtime_minutes", "release_year"))
     rows = features.impute_median(rows, ["budget", "runtime_minutes", "release_year"],
                                   zero_is_missing=True, train_filter=is_train())
     return rows.select("listing_id", "split", "budget", "runtime_minutes", "release_year")
@@ -138,7 +144,7 @@ def impute_median_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed budget, runtime and year as z-scores of the training rows."""
-    rows = features.standardize(imputed_rows(spark, data_dir),
+    rows = features.standardize(io.cut_lineage(imputed_rows(spark, data_dir)),
                                 ["budget", "runtime_minutes", "release_year"], is_train())
     return rows.select("listing_id", "budget_z", "runtime_minutes_z", "release_year_z")
 
@@ -164,7 +170,8 @@ def completeness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences and counts beyond them per numeric feature."""
-    return profiling.outlier_profile(_feature_table(spark, data_dir), OUTLIER_COLUMNS)
+    rows = io.cut_lineage(_feature_table(spark, data_dir).select(*OUTLIER_COLUMNS))
+    return profiling.outlier_profile(rows, OUTLIER_COLUMNS)
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

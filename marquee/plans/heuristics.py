@@ -29,9 +29,10 @@ def heuristic_hit_score(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows with a label; curves read them several times, so the lineage is cut."""
     rows = scored_rows(spark, data_dir).filter(F.col("success_class").isNotNull())
-    return rows.select("listing_id", "split", F.col("success_class").alias("actual"),
-                       F.col("predicted_class").alias("predicted"), "hit_probability")
+    return io.cut_lineage(rows.select("listing_id", "split", F.col("success_class").alias("actual"),
+                                      F.col("predicted_class").alias("predicted"), "hit_probability"))
 
 
 def heuristic_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

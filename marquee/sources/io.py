@@ -150,16 +150,20 @@ def spread_for_python(df: DataFrame, min_partitions: int | None = None) -> DataF
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """A copy of ``df`` whose plan is a plain scan, for inputs used by many jobs.
+    """A copy of ``df`` whose plan is a plain scan, for inputs read by many jobs.
 
-    Checkpoints to the session's checkpoint folder (a shared folder on a
-    cluster), which also lets lost executors recover from the saved copy.
-    Without a checkpoint folder the rows are cached instead.  Model fits run
-    many small jobs, and re-planning a long lineage for each costs more than
-    the fit itself.
+    Writes a Parquet table under the session's checkpoint folder (a shared
+    folder on a cluster) and reads it back: the rows are computed once, later
+    jobs neither recompute nor re-plan the lineage, and a lost executor costs
+    only a re-read.  Without a checkpoint folder the rows are cached instead.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        import uuid
+        path = f"{folder.rstrip('/')}/marquee-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     df = df.persist()
     df.count()
     return df
