@@ -77,10 +77,11 @@ def read_first_available(spark: SparkSession, paths: Sequence[str],
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", quote_all: bool = False,
                 partition_by: Sequence[str] | None = None) -> None:
-    """Overwrite a stage output.  CSV exports carry a header."""
+    """Overwrite a stage output.  CSV exports carry a header and double embedded
+    quotes, as ``read_table`` expects."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("escape", '"')
         if quote_all:
             writer = writer.option("quoteAll", True)
     if partition_by:
