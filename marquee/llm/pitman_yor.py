@@ -248,6 +248,6 @@ def score_texts(docs: DataFrame, modulus: int = 10, burn_in: int = BURN_IN, samp
         return pd.concat(out)
 
     chances = entries.select("block", "number", "word").join(lexicon.df.select("word", "n", "log_total"), "word").drop("word")
-    texts = indexed.where("word is null").select("block", "doc_ids", "held_out", "sizes", "tokens")
-    return texts.groupBy("block").cogroup(chances.groupBy("block")).applyInPandas(
+    texts = indexed.where("word is null").select(F.col("block").alias("part"), "doc_ids", "held_out", "sizes", "tokens")
+    return texts.groupBy("part").cogroup(chances.groupBy("block")).applyInPandas(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
