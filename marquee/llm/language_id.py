@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import text as tx
 
-DIMENSIONS = 512
+DIMENSIONS = 1024
 # Language codes number a few thousand; more labels mean that the column holds something else.
 MAX_LANGUAGES = 10_000
 UNKNOWN = "und"
@@ -95,7 +95,7 @@ def language_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[s
     """
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
-        for frame in tx.blocks(frames, tx.BLOCK_BYTES):
+        for frame in tx.blocks(frames, 1 << 20):
             langs, groups = np.unique(frame["lang"].to_numpy(str), return_inverse=True)
             for lang, vector in zip(langs.tolist(), bundle(_texts(frame), groups, len(langs), dimensions)):
                 sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
