@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from marquee.llm import text as tx
 
 # Distinct words a worker remembers before it starts afresh.
-CACHE_WORDS = 700_000
+CACHE_WORDS = 300_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -183,7 +183,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = load_bpe(path)
-        for frame in tx.blocks(frames, 2 << 20):
+        for frame in tx.blocks(frames):
             yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": bpe.encode(frame["raw"].tolist())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

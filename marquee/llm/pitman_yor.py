@@ -31,7 +31,7 @@ BURN_IN, SAMPLES = 2, 2
 # Bytes 0-255, and 256 for the edge of a word; the end of a text is a word without bytes.
 EDGE, SYMBOLS = 256, 257
 STRENGTH, DISCOUNT = 1.0, 0.5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 20 << 20
 
 
 class Spelling(NamedTuple):
@@ -137,7 +137,7 @@ def index_texts(docs: DataFrame, modulus: int) -> DataFrame:
             yield pd.DataFrame({"block": [block], "doc_ids": [np.concatenate([i for i, *_ in held])], "held_out": [outside],
                                 "sizes": [sizes], "tokens": [zlib.compress(tokens.astype("<i4").tobytes(), 1)]})
 
-        for frame in tx.blocks(frames, 2 << 20):
+        for frame in tx.blocks(frames):
             cut = tx.cut_words(frame["raw"].tolist(), tx.LOWER)
             codes = cut.hashes.tolist()
             place = np.array([known.get(code, -1) for code in codes], np.int64)

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 LOWER = bytes(range(256)).lower()
 LOWER_ALNUM = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in LOWER)
 
-# Text of one block; keeps a Python worker's arrays to a few hundred MB.
-BLOCK_BYTES = 8 << 20
+# Text of one block; keeps a Python worker's arrays to some ten MB.
+BLOCK_BYTES = 1 << 20
+# Rows that Spark hands to Python at once; its own limit counts rows, whose texts may be long.
+BATCH_BYTES = 4 << 20
 
 
 def byte_flags(members: bytes) -> np.ndarray:
@@ -45,7 +47,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each word of a flat byte array, as a difference of running sums moved back to power 0."""
-    size = 1 << max(20, int(len(flat)).bit_length())
+    size = (len(flat) // BLOCK_BYTES + 1) * BLOCK_BYTES
     forward, back = _powers(size)
     running = np.append(np.uint64(0), np.cumsum(_BYTE_CODES[flat] * forward[:len(flat)]))
     return (running[ends] - running[starts]) * back[starts]
@@ -70,7 +72,11 @@ def words(raw: bytes, table: bytes | None = LOWER) -> list[bytes]:
 
 
 def with_bytes(docs: DataFrame, *columns: str) -> DataFrame:
-    """``doc_id``, the given columns and the text as UTF-8 bytes (``raw``, null: empty)."""
+    """``doc_id``, the given columns and the text as UTF-8 bytes (``raw``, null: empty).
+
+    Sets the session's Arrow batch size for the Python step that follows.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     raw = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return docs.select("doc_id", *columns, raw.alias("raw"))
 
