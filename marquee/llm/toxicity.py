@@ -11,60 +11,96 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm import text as tx
 from marquee.llm.scratch import Stored
 
 # Labelled rows to train on, taken by a hash of their id; all of them if there are fewer.
 MAX_LABELLED = 20_000
 # Words in the vocabulary, those that tell most about any category.
-MAX_WORDS = 2_000
-MIN_TEXTS = 5
+MAX_WORDS = 500
+# A word in fewer texts may just mark a family of copies that share a label.
+MIN_TEXTS, MIN_SHARE = 5, 0.01
 FOLDS = 4
+RIDGE, STEPS = 0.3, 12
+# Chi-square that a word must reach; among a million words without meaning, none is expected to.
+MIN_SCORE = 30.0
 
 
 class Chain(NamedTuple):
     """Vocabulary and one model per category, in the order of prediction."""
 
-    vocabulary: list[str]
-    models: list[tuple[str, LogisticRegressionModel]]
+    vocabulary: list[bytes]
+    models: list[tuple[str, np.ndarray]]
 
 
-def distinct_words() -> Column:
-    """The different words of ``text`` in lower case; none if it is null."""
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+"))
+def raw_text() -> Column:
+    """``text`` as UTF-8 bytes, empty if it is null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
-def telling_words(rows: DataFrame, categories: Sequence[str]) -> list[str]:
+def distinct_words(raw: bytes) -> set[bytes]:
+    """Runs of letters and digits, A-Z in lower case."""
+    return set(tx.words(raw, tx.LOWER_ALNUM))
+
+
+def telling_words(rows: DataFrame, categories: Sequence[str]) -> list[bytes]:
     """The words with the largest chi-square statistic for any category."""
+    @F.pandas_udf("array<binary>")
+    def cut(raws: pd.Series) -> pd.Series:
+        return raws.map(lambda raw: list(distinct_words(raw)))
+
     total = rows.agg(F.count("*"), *(F.sum(c) for c in categories)).first()
-    seen = (rows.select(F.explode("words").alias("word"), *categories).where("word <> ''").groupBy("word")
-            .agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).where(F.col("n") >= MIN_TEXTS))
+    seen = (rows.select(F.explode(cut("raw")).alias("word"), *categories).groupBy("word")
+            .agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories))
+            .where(F.col("n") >= max(MIN_TEXTS, MIN_SHARE * total[0])))
     scores = []
     for name, positive in zip(categories, total[1:]):
         share = (positive or 0) / max(total[0], 1)
         expected = F.col("n") * share
         spread = expected * (1 - share) * (1 - F.col("n") / (total[0] + 1))
         scores.append(F.when(spread > 0, F.pow(F.col(name) - expected, 2) / spread).otherwise(0.0))
-    best = seen.select("word", F.greatest(*scores, F.lit(0.0)).alias("score")).orderBy(F.desc("score"), "word").limit(MAX_WORDS)
-    return [r["word"] for r in best.collect()]
+    best = seen.select("word", F.greatest(*scores, F.lit(0.0)).alias("score")).where(F.col("score") >= MIN_SCORE).orderBy(F.desc("score"), "word").limit(MAX_WORDS)
+    return [bytes(r["word"]) for r in best.collect()]
+
+
+def presence(raws: pd.Series, vocabulary: list[bytes]) -> np.ndarray:
+    """One row per text with 1 for each vocabulary word it holds, and a constant column."""
+    place = {word: i for i, word in enumerate(vocabulary)}
+    rows = np.zeros((len(raws), len(vocabulary) + 1), np.float32)
+    rows[:, -1] = 1
+    for i, raw in enumerate(raws):
+        rows[i, [place[word] for word in distinct_words(raw) & place.keys()]] = 1
+    return rows
+
+
+def probabilities(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
 
 
-def _probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the category's probability under ``name``, given the word vector and earlier probabilities."""
-    inputs = VectorAssembler(inputCols=["vector", *(c for c in rows.columns if c.startswith("p_"))], outputCol="inputs")
-    scored = model.transform(inputs.transform(rows))
-    return scored.withColumn(name, vector_to_array("probability")[1]).select(*rows.columns, name)
+def fit_weights(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression with a ridge penalty, by Newton steps."""
+    weights = np.zeros(inputs.shape[1])
+    penalty = np.full(inputs.shape[1], RIDGE)
+    for _ in range(STEPS):
+        chance = probabilities(inputs, weights)
+        spread = np.maximum(chance * (1 - chance), 1e-4).astype(np.float32)
+        slope = inputs.T @ (labels - chance) - penalty * weights
+        weights = weights + np.linalg.solve((inputs.T * spread) @ inputs + np.diag(penalty), slope)
+    return weights
 
 
-def _vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary or [" "], inputCol="words", outputCol="vector")
-    return counter.setBinary(True).transform(rows).drop("words")
+def chain_probabilities(inputs: np.ndarray, models: list[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Probability of each category, fed on to the later ones."""
+    found = {}
+    for name, weights in models:
+        found[name] = probabilities(inputs, weights)
+        inputs = np.column_stack([inputs, found[name]])
+    return found
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = MAX_LABELLED) -> Chain:
@@ -75,45 +111,45 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     """
     chosen = (labels.select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories)).na.drop().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = Stored(docs.select("doc_id", distinct_words().alias("words")).join(chosen, "doc_id"), "labelled")
-    vocabulary = telling_words(rows.df, categories)
-    fold = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(FOLDS))
-    train = _vectors(rows.df, vocabulary).withColumn("fold", fold).repartition(8).persist()
-    if not train.count():
+    stored = Stored(docs.select("doc_id", raw_text().alias("raw")).join(chosen, "doc_id"), "labelled")
+    vocabulary = telling_words(stored.df, categories)
+
+    @F.pandas_udf("array<boolean>")
+    def held(raws: pd.Series) -> pd.Series:
+        return pd.Series(list(presence(raws, vocabulary) > 0))
+
+    rows = stored.df.select("doc_id", held("raw").alias("found"), *categories).orderBy("doc_id").toPandas()
+    stored.remove()
+    if rows.empty:
         return Chain([], [])
-    models = []
+    inputs, fold, models = np.stack(rows["found"]).astype(np.float32), np.arange(len(rows)) % FOLDS, []
     for name in categories:
-        inputs = VectorAssembler(inputCols=["vector", *(f"p_{c}" for c, _ in models)], outputCol="inputs")
-        learner = LogisticRegression(featuresCol="inputs", labelCol=name, regParam=1e-3, standardization=False, maxIter=30)
-        fit = lambda part: learner.fit(inputs.transform(part).select("inputs", name))
-        models.append((name, fit(train)))
-        if name != categories[-1]:
-            parts = []
-            for k in range(FOLDS):
-                others = train.where(F.col("fold") != k)
-                model = models[-1][1] if others.isEmpty() else fit(others)
-                parts.append(_probability(model, train.where(F.col("fold") == k), f"p_{name}"))
-            wider = parts[0]
-            for part in parts[1:]:
-                wider = wider.union(part)
-            wider, before = wider.persist(), train
-            wider.count()
-            before.unpersist()
-            train = wider
-    train.unpersist()
-    rows.remove()
+        labels_of = rows[name].to_numpy()
+        models.append((name, fit_weights(inputs, labels_of)))
+        outside = np.zeros(len(rows))
+        for part in range(FOLDS):
+            outside[fold == part] = probabilities(inputs[fold == part], fit_weights(inputs[fold != part], labels_of[fold != part]))
+        inputs = np.column_stack([inputs, outside.astype(np.float32)])
     return Chain(vocabulary, models)
 
 
+def _scores(chain: Chain) -> Column:
+    """Struct of the categories' probabilities of ``text``."""
+    @F.pandas_udf(", ".join(f"{name} double" for name, _ in chain.models))
+    def score(raws: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(chain_probabilities(presence(raws, chain.vocabulary), chain.models))
+
+    return score(raw_text())
+
+
 def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """``doc_id`` and ``p_<category>`` for every row of ``docs``; an empty chain gives no such columns.
 
     Null and empty texts are scored as texts without a known word.
     """
-    rows = _vectors(docs.select("doc_id", distinct_words().alias("words")), chain.vocabulary)
-    for name, model in chain.models:
-        rows = _probability(model, rows, f"p_{name}")
-    return rows.drop("vector")
+    if not chain.models:
+        return docs.select("doc_id")
+    return docs.select("doc_id", _scores(chain).alias("p")).select("doc_id", *(F.col(f"p.{c}").alias(f"p_{c}") for c, _ in chain.models))
 
 
 def remove_category(docs: DataFrame, chain: Chain, category: str, threshold: float = 0.5) -> DataFrame:
@@ -123,7 +159,5 @@ def remove_category(docs: DataFrame, chain: Chain, category: str, threshold: flo
     """
     if not chain.models:
         return docs
-    rows = _vectors(docs.select(F.struct(*docs.columns).alias("whole"), distinct_words().alias("words")), chain.vocabulary)
-    for name, model in chain.models:
-        rows = _probability(model, rows, f"p_{name}")
-    return rows.where(F.col(f"p_{category}") < threshold).select("whole.*")
+    return (docs.select(F.struct(*docs.columns).alias("whole"), _scores(chain).alias("p"))
+            .where(F.col(f"p.{category}") < threshold).select("whole.*"))
