@@ -27,7 +27,7 @@ def recent_catalog_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_movie_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rated movies with year and runtime, a Hit/Average/Flop tier from votes and
     rating, their directors and first three billed actors.  Writes ``catalog_tiers``."""
-    movies = cleaning.select_titles(tables.load(spark, data_dir, "titles"), "movie",
+    movies = cleaning.select_titles(_dump(spark, data_dir, "titles"), "movie",
                                     require_runtime=True)
     rated = catalog.with_ratings(movies, tables.load(spark, data_dir, "title_ratings"))
     crew = _dump(spark, data_dir, "title_crew").select("tconst", "directors")
@@ -165,7 +165,7 @@ WHERE title_type = 'movie' AND {_DUMP_INT.format(c='start_year')} BETWEEN 2015 A
 CATALOG_MOVIE_TIERS_SQL = f"""
 WITH m AS (
   SELECT t.tconst, t.primary_title, {_DUMP_INT.format(c='t.start_year')} AS start_year,
-         {_DUMP_INT.format(c='t.runtime_minutes')} AS runtime_minutes, t.genres,
+         {_DUMP_INT.format(c='t.runtime_minutes')} AS runtime_minutes, nullif(t.genres, chr(92) || 'N') AS genres,
          r.average_rating, r.num_votes
   FROM titles t JOIN title_ratings r ON t.tconst = r.tconst
   WHERE t.title_type = 'movie' AND {_DUMP_INT.format(c='t.start_year')} IS NOT NULL

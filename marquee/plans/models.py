@@ -34,22 +34,22 @@ def _metrics(model, rows: DataFrame, kind: str) -> DataFrame:
 def fit_hit_models(spark: SparkSession, data_dir: str, choose: bool = True):
     """Fit every model kind on training rows and pick one on held-back training rows.
 
-    Each kind is fitted once, on the training rows outside a validation slice
-    (an independent key hash, a fifth of the training rows); the kind with the
-    best validation F1 is chosen.  Returns (models by kind, labelled rows,
-    chosen kind or None).  The labelled rows are cached for the fits.
+    To choose, each kind is fitted without a validation slice (an independent
+    key hash, a fifth of the training rows), and the best validation F1 wins.
+    The returned models are fitted on all training rows.  Returns (models by
+    kind, labelled rows, chosen kind or None).
     """
     rows = hit_rows(spark, data_dir).filter(F.col("success_class").isNotNull())
     rows = io.cut_lineage(rows.select("listing_id", "split", "success_class", *models.HIT_FEATURES))
     in_valid = F.abs(F.xxhash64("listing_id")) % 5 == 0
     train = rows.filter(F.col("split") == "train")
     fitting, valid = train.filter(~in_valid), train.filter(in_valid)
-    fitted = {kind: models.fit_classifier(fitting, kind) for kind in MODEL_KINDS}
+    fitted = {kind: models.fit_classifier(train, kind) for kind in MODEL_KINDS}
     best = None
     if choose:
         scores = {}
-        for kind, m in fitted.items():
-            r = _metrics(m, valid.withColumn("split", F.lit("valid")), kind).first()
+        for kind in MODEL_KINDS:
+            r = _metrics(models.fit_classifier(fitting, kind), valid.withColumn("split", F.lit("valid")), kind).first()
             scores[kind] = r["f1"] if r is not None else -1.0
         best = max(MODEL_KINDS, key=lambda k: (scores[k], -MODEL_KINDS.index(k)))
     return fitted, rows, best

@@ -137,19 +137,6 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread_for_python(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer splits than the session's cores before a Python step.
-
-    A large input already has one split per file block, so it is returned
-    unchanged and no rows move; only a narrow input (a few big files) is
-    redistributed so the Python work runs on every core.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """A copy of ``df`` whose plan is a plain scan, for inputs read by many jobs.
 
