@@ -5,8 +5,14 @@
 2. Minima are banded.  In each bucket of a band, all members are compared with
    the smallest id: a first, linear round of candidates.
 3. Confirmed links give components.  Where a bucket still holds several
-   components, its members are compared with each other block by block on
-   their signatures, and the survivors are confirmed too.
+   components, the members outside its main one are compared with all others
+   block by block on their signatures, and the survivors are confirmed too.
+
+A signature also holds the parity of the shingles that fall on each of some
+thousand places.  Shared shingles cancel out between two texts, so every place
+where parities differ proves a shingle that only one of them has.  That rules
+out members of a group of copies that miss the threshold by little, which the
+minima can't tell from links, and never rules out a link.
 
 So texts that share a bucket and reach the threshold always end up connected,
 though the pairs inside a large group of copies are never listed.
@@ -33,6 +39,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Standard deviations that a pair's share of equal minima may fall below the threshold.
 SLACK = 5.5
+PLACE_BITS = 11
+SKETCH = np.dtype([("minima", "u1", HASHES), ("parity", "<u8", 2 ** PLACE_BITS // 64), ("size", "<i8")])
 # Members of a bucket whose signatures one row holds.
 BLOCK = 512
 
@@ -71,8 +79,16 @@ def minima(shingles: np.ndarray, factors: tuple[np.ndarray, np.ndarray]) -> np.n
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def sketch(shingles: np.ndarray, least: np.ndarray) -> bytes:
+    """A byte of each minimum, the parity of each place, and the size of the set."""
+    counts = np.bincount((shingles >> np.uint64(64 - PLACE_BITS)).astype(np.int64), minlength=2 ** PLACE_BITS)
+    found = np.zeros((), SKETCH)
+    found["minima"], found["parity"], found["size"] = least.astype(np.uint8), np.packbits(counts & 1).view("<u8"), len(shingles)
+    return found.tobytes()
+
+
 def signatures(docs: DataFrame, k: int) -> DataFrame:
-    """Per row: set size, digest of the set, one bucket per band, and a byte of each minimum."""
+    """Per row: set size, digest of the set, one bucket per band, and the sketch."""
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         factors = _factors()
         places = np.arange(BANDS, dtype=np.uint64)
@@ -84,7 +100,7 @@ def signatures(docs: DataFrame, k: int) -> DataFrame:
                 for row in least.reshape(BANDS, ROWS).T:
                     bucket = tx.mix(bucket * tx.ROLL + row)
                 rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                             bucket.view(np.int64), least.astype(np.uint8).tobytes()))
+                             bucket.view(np.int64), sketch(found, least)))
             yield pd.DataFrame(rows, columns=["n_shingles", "digest", "buckets", "sketch"]).assign(doc_id=frame["doc_id"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -109,10 +125,12 @@ def confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
 
 
 def similar_sketches(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-    """Whether enough minima agree for the pair to reach the similarity."""
+    """Whether enough minima agree, and few enough parities differ, for the pair to reach the similarity."""
     share = percent / 100
     least = HASHES * share - SLACK * np.sqrt(HASHES * share * (1 - share))
-    return (left == right).sum(-1) >= least
+    alike = (left["minima"] == right["minima"]).sum(-1) >= least
+    apart = np.bitwise_count(left["parity"] ^ right["parity"]).sum(-1, dtype=np.int64)
+    return alike & ((100 + percent) * apart <= (100 - percent) * (left["size"] + right["size"]))
 
 
 def leader_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -124,7 +142,7 @@ def leader_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sides = [np.frombuffer(b"".join(frame[c]), np.uint8).reshape(-1, HASHES) for c in ("left", "right")]
+            sides = [np.frombuffer(b"".join(frame[c]), SKETCH) for c in ("left", "right")]
             yield frame.loc[similar_sketches(*sides, percent), ["a", "b"]]
 
     sketch = members.select("doc_id", "sketch")
@@ -138,12 +156,16 @@ def open_pairs(members: DataFrame, components: DataFrame, percent: int) -> DataF
     placed = (members.join(components.toDF("doc_id", "component"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     cells = placed.select("doc_id", "component", F.explode("buckets").alias("bucket"))
-    mixed = (cells.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-             .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # A member meets the other blocks of its bucket one at a time.
-    meets = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
+    mixed = (cells.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("components"))
+             .where("components > 1")
+             .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / BLOCK).cast("int").alias("inner"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("outer")))
+    # Members of the largest component fill the inner blocks, which don't meet each other; the others
+    # fill the outer blocks, which meet every block, one at a time.
+    in_main, place = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    own = F.when(in_main, F.pmod(place, F.col("inner"))).otherwise(F.col("inner") + F.pmod(place, F.col("outer"))).cast("int")
+    meets = F.array_remove(F.sequence(F.when(in_main, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1), F.col("own"))
     rows = (cells.join(mixed, "bucket").withColumn("own", own).withColumn("other", F.explode(meets))
             .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
             .join(members.select("doc_id", "sketch"), "doc_id")
@@ -154,8 +176,10 @@ def open_pairs(members: DataFrame, components: DataFrame, percent: int) -> DataF
         for frame in frames:
             found = []
             for ids, component, sketch in zip(frame["doc_id"], frame["component"], frame["sketch"]):
-                signs = np.frombuffer(b"".join(sketch), np.uint8).reshape(-1, HASHES)
-                for i in range(len(ids) - 1):
+                names, counts = np.unique(component, return_counts=True)
+                order = np.argsort(component == names[counts.argmax()], kind="stable")
+                ids, component, signs = ids[order], component[order], np.frombuffer(b"".join(sketch), SKETCH)[order]
+                for i in range(len(ids) - counts.max()):
                     other = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
                     hits = ids[other[similar_sketches(signs[i], signs[other], percent)]]
                     found += [(max(ids[i], j), min(ids[i], j)) for j in hits]
