@@ -111,7 +111,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     """
     chosen = (labels.select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories)).na.drop().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    stored = Stored(docs.select("doc_id", raw_text().alias("raw")).join(chosen, "doc_id"), "labelled")
+    # At most max_labelled short rows, so the texts needn't be shuffled to meet their labels.
+    stored = Stored(docs.select("doc_id", raw_text().alias("raw")).join(F.broadcast(chosen), "doc_id"), "labelled")
     vocabulary = telling_words(stored.df, categories)
 
     @F.pandas_udf("array<boolean>")
