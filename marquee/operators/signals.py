@@ -24,11 +24,18 @@ def edits_by_day(edits: DataFrame) -> DataFrame:
         F.count_distinct("rev_id").alias("edit_count"))
 
 
+def one_delivery(edits: DataFrame) -> DataFrame:
+    """Article and editor of each revision by its earliest delivery; at a tie, one that names the user."""
+    order = F.struct("logged_at", F.col("user").isNull().alias("hidden"), "user", "article")
+    first = edits.where("rev_id is not null").groupBy("rev_id").agg(F.min_by(F.struct("article", "user"), order).alias("d"))
+    return first.select("rev_id", "d.article", "d.user")
+
+
 def edit_summary(edits: DataFrame, start: dt.datetime, end: dt.datetime, days: int = 30) -> DataFrame:
     """Per article: revisions, distinct editors and revisions per day in [start, end)."""
     window = edits.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-    return window.groupBy("article").agg(
-        F.count_distinct("rev_id").alias("edit_count"),
+    return one_delivery(window).groupBy("article").agg(
+        F.count(F.lit(1)).alias("edit_count"),
         F.count_distinct(editor()).alias("distinct_editors"),
     ).withColumn("edits_per_day", F.col("edit_count") / float(days))
 
@@ -39,8 +46,8 @@ def top_editors(edits: DataFrame, k: int = 10) -> DataFrame:
     Counts are aggregated per (article, editor) first; the ranking window then
     holds one row per editor and keeps at most ``k`` rows per article.
     """
-    counts = edits.groupBy("article", editor().alias("user")).agg(
-        F.count_distinct("rev_id").alias("edit_count"))
+    counts = one_delivery(edits).groupBy("article", editor().alias("user")).agg(
+        F.count(F.lit(1)).alias("edit_count"))
     w = Window.partitionBy("article").orderBy(F.col("edit_count").desc(), F.col("user"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("article", F.col("rank").cast("int"), "user", "edit_count"))

@@ -51,18 +51,23 @@ FROM page_edits GROUP BY article, CAST(ts AS DATE)
 """
 
 EDIT_ACTIVITY_SUMMARY_SQL = """
-SELECT article, count(DISTINCT rev_id) AS edit_count,
+WITH d AS (
+  SELECT DISTINCT ON (rev_id) rev_id, article, "user" FROM page_edits
+  WHERE ts >= TIMESTAMP '2026-06-01 00:00:00' AND ts < TIMESTAMP '2026-07-01 00:00:00'
+  ORDER BY rev_id, logged_at, "user" IS NULL, "user", article)
+SELECT article, count(*) AS edit_count,
        count(DISTINCT coalesce("user", 'Unknown')) AS distinct_editors,
-       count(DISTINCT rev_id) / 30.0 AS edits_per_day
-FROM page_edits
-WHERE ts >= TIMESTAMP '2026-06-01 00:00:00' AND ts < TIMESTAMP '2026-07-01 00:00:00'
-GROUP BY article
+       count(*) / 30.0 AS edits_per_day
+FROM d GROUP BY article
 """
 
 TOP_EDITORS_SQL = """
-WITH c AS (
-  SELECT article, coalesce("user", 'Unknown') AS "user", count(DISTINCT rev_id) AS edit_count
-  FROM page_edits GROUP BY 1, 2),
+WITH d AS (
+  SELECT DISTINCT ON (rev_id) rev_id, article, "user" FROM page_edits
+  ORDER BY rev_id, logged_at, "user" IS NULL, "user", article),
+c AS (
+  SELECT article, coalesce("user", 'Unknown') AS "user", count(*) AS edit_count
+  FROM d GROUP BY 1, 2),
 r AS (
   SELECT article, CAST(row_number() OVER (PARTITION BY article ORDER BY edit_count DESC,
          "user" COLLATE "C") AS INTEGER) AS rank, "user", edit_count FROM c)

@@ -78,11 +78,12 @@ def collect_pre_release_reviews(spark: SparkSession, data_dir: str, out_dir: str
     if not out:
         return pre_release_reviews(spark, data_dir, films)
     path = f"{out}/pre_release_reviews"
+    # A write that was stopped early leaves a folder without data files, from which no schema can be read.
+    stored = spark.read.schema(pre_release_reviews(spark, data_dir, films).schema)
     if io.path_exists(spark, path):
-        done = spark.read.parquet(path).select("listing_id")
-        films = io.pending(films, done, "listing_id")
+        films = io.pending(films, stored.parquet(path), "listing_id")
     io.append_new(spark, pre_release_reviews(spark, data_dir, films), path, "listing_id")
-    return spark.read.parquet(path)
+    return stored.parquet(path)
 
 
 LATEST_REVIEW_VERSIONS_SQL = """

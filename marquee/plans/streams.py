@@ -9,8 +9,9 @@ rules define to be equal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.reviews import REVIEW_COLUMNS, latest_reviews
 from marquee.session import checkpoint_dir, output_dir
@@ -20,9 +21,11 @@ from marquee.streaming import epochs
 from marquee.streaming import reviews as review_streams
 
 
-def _stream_root(spark: SparkSession, out_dir: str | None, name: str) -> str | None:
+def _stream_root(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> str | None:
+    """Folder of a stream's progress and state, a separate one for each source folder."""
     base = output_dir(spark, out_dir) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/streams/{name}" if base else None
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/streams/{name}-{source}" if base else None
 
 
 DEDUP_COLUMNS = ("rev_id", "article", "ts", "logged_at", "user", "size", "minor", "client")
@@ -32,7 +35,7 @@ def edits_stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
                        max_files: int | None = None) -> DataFrame:
     """Revision feed with redelivered revisions removed (earliest delivery kept)."""
     schema = edit_streams.edits_schema()
-    root = _stream_root(spark, out_dir, "edits_dedup")
+    root = _stream_root(spark, data_dir, out_dir, "edits_dedup")
     if root is None:
         edits = tables.load(spark, data_dir, "page_edits")
         return edit_streams.dedup_step(edits, edits.limit(0)).select(*DEDUP_COLUMNS)
@@ -44,7 +47,7 @@ def edits_stream_daily_counts(spark: SparkSession, data_dir: str, out_dir: str |
                               max_files: int | None = None) -> DataFrame:
     """Edits per article and day with deliveries over a day late dropped."""
     schema = edit_streams.edits_schema()
-    root = _stream_root(spark, out_dir, "edits_daily_counts")
+    root = _stream_root(spark, data_dir, out_dir, "edits_daily_counts")
     if root is None:
         edits = tables.load(spark, data_dir, "page_edits")
         kept = edit_streams.daily_step(edits, None, edits.select("rev_id").limit(0))
@@ -56,7 +59,7 @@ def edits_stream_daily_counts(spark: SparkSession, data_dir: str, out_dir: str |
 def review_changes_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Current review table kept up to date from a stream of review fetches."""
-    root = _stream_root(spark, out_dir, "review_changes")
+    root = _stream_root(spark, data_dir, out_dir, "review_changes")
     if root is None:
         return latest_reviews(tables.load(spark, data_dir, "reviews"))
     out = review_streams.run_review_upserts(spark, epochs.stream_path(data_dir, "reviews"), root,

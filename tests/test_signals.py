@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from marquee.operators import signals
 from marquee.plans import edits, interest, reviews
 from tests.compare import assert_same_rows
 
@@ -24,6 +25,13 @@ def test_matches_sql_statement(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
+def test_redelivered_revision_counts_for_one_editor(spark):
+    rows = [(1, "A", None, 2), (1, "A", "Kim", 1), (2, "A", None, 3), (2, "A", "Kim", 3), (3, "A", None, 1)]
+    edits_ = spark.createDataFrame(rows, "rev_id long, article string, user string, logged_at long")
+    assert [tuple(r) for r in signals.top_editors(edits_).orderBy("rank").collect()] == [
+        ("A", 1, "Kim", 2), ("A", 2, "Unknown", 1)]
+
+
 def test_approx_editors_within_error(spark, sf_dir, duck):
     got = {(r.article, r.month): r for r in edits.approx_distinct_editors_by_month(spark, sf_dir).collect()}
     exact = duck.execute("""
@@ -51,6 +59,12 @@ def test_pre_release_reviews_resume(spark, sf_dir, scratch_dir):
     assert sorted(map(str, resumed.collect())) == want
 
 
+def test_pre_release_reviews_start_from_stopped_write(spark, small_dir, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "pre_release_reviews", "_temporary"))
+    found = reviews.collect_pre_release_reviews(spark, small_dir, scratch_dir)
+    assert found.count() == reviews.collect_pre_release_reviews(spark, small_dir).count()
+
+
 def test_interest_fills_only_missing(spark, sf_dir, scratch_dir):
     from pyspark.sql import functions as F
     full = interest.pre_release_interest(spark, sf_dir)
