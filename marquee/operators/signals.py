@@ -55,11 +55,16 @@ def top_editors(edits: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_editors_by_month(edits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per article and month: HyperLogLog++ estimate of distinct non-null editors and the
-    exact number of revisions.  The sketch has a fixed size per group."""
-    month = F.trunc(F.to_date("ts"), "month").alias("month")
-    return edits.groupBy("article", month).agg(
-        F.approx_count_distinct("user", rsd).alias("approx_editors"),
+    exact number of revisions.
+
+    Two aggregates, joined: next to an exact distinct count, Spark would shuffle one sketch per revision.
+    """
+    dated = edits.select("article", F.trunc(F.to_date("ts"), "month").alias("month"), "user", "rev_id")
+    editors = dated.groupBy("article", "month").agg(F.approx_count_distinct("user", rsd).alias("approx_editors"))
+    revisions = dated.groupBy(F.col("article").alias("a"), F.col("month").alias("m")).agg(
         F.count_distinct("rev_id").alias("edit_count"))
+    same = F.col("article").eqNullSafe(F.col("a")) & F.col("month").eqNullSafe(F.col("m"))
+    return editors.join(revisions, same).select("article", "month", "approx_editors", "edit_count")
 
 
 def first_deliveries(edits: DataFrame) -> DataFrame:
