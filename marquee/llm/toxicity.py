@@ -21,12 +21,15 @@ from marquee.llm.scratch import Stored
 
 # Labelled rows to train on, taken by a hash of their id; all of them if there are fewer.
 MAX_LABELLED = 20_000
-# Words in the vocabulary, those that tell most about any category.
-MAX_WORDS = 500
-# A word in fewer texts may just mark a family of copies that share a label.
-MIN_TEXTS, MIN_SHARE = 5, 0.01
+# Bounds the memory of the fit; twice the words that reach MIN_SCORE in 20,000 texts of four languages.
+MAX_WORDS = 4_000
+# A word in fewer texts may just mark a family of copies that share a label.  There is no floor by
+# share: the telling words of a small language are in few of all texts.
+MIN_TEXTS = 5
 FOLDS = 4
-RIDGE, STEPS = 0.3, 12
+RIDGE, STEPS, CLOSE = 0.3, 40, 1e-2
+# Rows a fit turns into numbers at once; all of them stay one byte per word.
+FIT_ROWS = 2_000
 # Chi-square that a word must reach; among a million words without meaning, none is expected to.
 MIN_SCORE = 30.0
 
@@ -57,7 +60,7 @@ def telling_words(rows: DataFrame, categories: Sequence[str]) -> list[bytes]:
     total = rows.agg(F.count("*"), *(F.sum(c) for c in categories)).first()
     seen = (rows.select(F.explode(cut("raw")).alias("word"), *categories).groupBy("word")
             .agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories))
-            .where(F.col("n") >= max(MIN_TEXTS, MIN_SHARE * total[0])))
+            .where(F.col("n") >= MIN_TEXTS))
     scores = []
     for name, positive in zip(categories, total[1:]):
         share = (positive or 0) / max(total[0], 1)
@@ -82,16 +85,43 @@ def probabilities(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
 
 
-def fit_weights(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression with a ridge penalty, by Newton steps."""
-    weights = np.zeros(inputs.shape[1])
-    penalty = np.full(inputs.shape[1], RIDGE)
+class Fit(NamedTuple):
+    """Weights of a logistic regression and the inverse curvature of its loss near them."""
+
+    weights: np.ndarray
+    inverse: np.ndarray
+
+
+def fit_weights(held: np.ndarray, before: np.ndarray, labels: np.ndarray, rows: np.ndarray, start: Fit | None = None) -> Fit:
+    """Logistic regression on the chosen rows with a ridge penalty, by Newton steps from ``start`` until they are small.
+
+    Inputs are the words ``held`` and the probabilities of the categories
+    ``before``.  The curvature costs far more than the slope, so it is taken
+    anew only when a step isn't well below the one before.
+    """
+    weights, inverse = start or (np.zeros(held.shape[1] + before.shape[1]), None)
+    last = np.inf
     for _ in range(STEPS):
-        chance = probabilities(inputs, weights)
-        spread = np.maximum(chance * (1 - chance), 1e-4).astype(np.float32)
-        slope = inputs.T @ (labels - chance) - penalty * weights
-        weights = weights + np.linalg.solve((inputs.T * spread) @ inputs + np.diag(penalty), slope)
-    return weights
+        for renew in (inverse is None, True):
+            slope, curve = -RIDGE * weights, np.diag(np.full(len(weights), RIDGE)) if renew else None
+            for at in range(0, len(rows), FIT_ROWS):
+                chosen = rows[at:at + FIT_ROWS]
+                part = np.column_stack([held[chosen], before[chosen]])
+                chance = probabilities(part, weights.astype(np.float32))
+                slope += (labels[chosen] - chance).astype(np.float32) @ part
+                if renew:
+                    part *= np.sqrt(np.maximum(chance * (1 - chance), 1e-4)).astype(np.float32)[:, None]
+                    curve += part.T @ part
+            if renew:
+                inverse = np.linalg.inv(curve)
+            step = inverse @ slope
+            size = np.abs(step).max()
+            if renew or size < 0.7 * last:
+                break
+        weights, last = weights + step, size
+        if size < CLOSE:
+            break
+    return Fit(weights, inverse)
 
 
 def chain_probabilities(inputs: np.ndarray, models: list[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -115,22 +145,26 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     stored = Stored(docs.select("doc_id", raw_text().alias("raw")).join(F.broadcast(chosen), "doc_id"), "labelled")
     vocabulary = telling_words(stored.df, categories)
 
-    @F.pandas_udf("array<boolean>")
+    @F.pandas_udf("binary")
     def held(raws: pd.Series) -> pd.Series:
-        return pd.Series(list(presence(raws, vocabulary) > 0))
+        return pd.Series([bits.tobytes() for bits in np.packbits(presence(raws, vocabulary) > 0, axis=1)], dtype=object)
 
     rows = stored.df.select("doc_id", held("raw").alias("found"), *categories).orderBy("doc_id").toPandas()
     stored.remove()
     if rows.empty:
         return Chain([], [])
-    inputs, fold, models = np.stack(rows["found"]).astype(np.float32), np.arange(len(rows)) % FOLDS, []
+    packed = np.frombuffer(b"".join(rows.pop("found")), np.uint8).reshape(len(rows), -1)
+    found, every, models = np.unpackbits(packed, axis=1, count=len(vocabulary) + 1).view(bool), np.arange(len(rows)), []
+    before = np.zeros((len(rows), 0), np.float32)
     for name in categories:
         labels_of = rows[name].to_numpy()
-        models.append((name, fit_weights(inputs, labels_of)))
+        whole = fit_weights(found, before, labels_of, every)
+        models.append((name, whole.weights))
         outside = np.zeros(len(rows))
         for part in range(FOLDS):
-            outside[fold == part] = probabilities(inputs[fold == part], fit_weights(inputs[fold != part], labels_of[fold != part]))
-        inputs = np.column_stack([inputs, outside.astype(np.float32)])
+            weights = fit_weights(found, before, labels_of, every[every % FOLDS != part], whole).weights
+            outside[part::FOLDS] = probabilities(np.column_stack([found[part::FOLDS], before[part::FOLDS]]), weights)
+        before = np.column_stack([before, outside.astype(np.float32)])
     return Chain(vocabulary, models)
 
 

@@ -15,6 +15,7 @@ from marquee.llm.line_dedup import remove_repeated_lines
 from marquee.llm.minhash import group_near_duplicates
 from marquee.llm.pitman_yor import score_texts
 from marquee.llm.repetition import judge_repetition
+from marquee.llm.text import remainder
 from marquee.llm.token_shards import write_token_shards
 from marquee.llm.toxicity import fit_chain, score_toxicity
 
@@ -162,3 +163,16 @@ def test_toxic_words_are_learned(spark):
     chain = fit_chain(docs, spark.createDataFrame(labels[:400], "doc_id long, low long, toxic long"), ["low", "toxic"])
     scored = {r["doc_id"]: r["p_toxic"] for r in score_toxicity(docs, chain).collect()}
     assert all((scored[i] >= 0.5) == (i % 8 == 0) for i in range(400, 600))
+
+
+def test_toxic_texts_are_found_in_every_language(spark, data_root):
+    """Half of the labelled documents train the chain, the others are scored."""
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    half = remainder(2) == 0
+    chain = fit_chain(docs, queries.toxicity_labels(labels.where(half)), ["low_quality", "toxic"])
+    scored = score_toxicity(docs.join(labels.where(~half), "doc_id", "left_semi"), chain)
+    found = scored.join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    hit, toxic = found["p_toxic"] >= 0.5, found["toxic"] == 1
+    recall = hit[toxic].groupby(found["lang"]).mean()
+    assert set(recall.index) == {"de", "en", "es", "fr"} and (recall > [0.5, 0.8, 0.1, 0.7]).all()
+    assert hit[~toxic].mean() < 0.01
