@@ -1,6 +1,6 @@
-"""Removal of lines that an earlier document already holds.
+"""Removal of lines and sentences that an earlier document already holds.
 
-Lines are normalised and hashed, digests are grouped over the whole corpus, and
+Lines and the sentences within them are normalised and hashed, digests are grouped over the whole corpus, and
 each digest keeps the occurrence ranked first (smallest ``doc_id``, then
 offset).  Every other occurrence is cut out; its offsets in the original text
 are kept beside the result.
@@ -9,6 +9,7 @@ are kept beside the result.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,28 +22,46 @@ from marquee.llm.scratch import Stored
 
 # Shorter lines (headings, list items, sign-offs) repeat without being copied text.
 MIN_WORDS = 5
-SPANS = "array<struct<start:long,stop:long>>"
+SPAN_LIST = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
+# White space after a full stop, question or exclamation mark, closing quotes and brackets between.
+SENTENCE_GAP = re.compile(rb"""(?<=[.!?])["')\]]*(\s+)""")
 
 
-def line_units(raw: bytes, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Byte offsets and digest of each line of ``min_words`` words or more; case and spacing don't count."""
+def text_units(raw: bytes, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Byte offsets and digest of each line, and of each sentence that is a part of one, of ``min_words``
+    words or more; case and spacing don't count."""
     start = 0
     for line in raw.split(b"\n"):
-        stop = start + len(line)
-        unit = tx.words(line)
-        if len(unit) >= min_words:
-            yield start, stop, hashlib.blake2b(b" ".join(unit), digest_size=16).digest()
-        start = stop + 1
+        gaps = [gap.span(1) for gap in SENTENCE_GAP.finditer(line)]
+        pieces = {(0, len(line)), *zip([0, *(stop for _, stop in gaps)], [*(begin for begin, _ in gaps), len(line)])}
+        for begin, stop in sorted(pieces):
+            unit = tx.words(line[begin:stop])
+            if len(unit) >= min_words:
+                yield start + begin, start + stop, hashlib.blake2b(b" ".join(unit), digest_size=16).digest()
+        start += len(line) + 1
+
+
+@F.pandas_udf(SPAN_LIST)
+def outermost(found: pd.Series) -> pd.Series:
+    """Spans in order, without those inside another."""
+    out = []
+    for spans in found:
+        kept = []
+        for start, stop in sorted(((s["start"], s["stop"]) for s in spans), key=lambda s: (s[0], -s[1])):
+            if not kept or stop > kept[-1]["stop"]:
+                kept.append({"start": start, "stop": stop})
+        out.append(kept)
+    return pd.Series(out, dtype=object)
 
 
 def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``spans`` (byte offsets) of the lines that occur earlier in the ranking.
+    """``doc_id`` and ``spans`` (byte offsets) of the lines and sentences that occur earlier in the ranking.
 
     Rows without ``doc_id`` have no rank and take no part.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in tx.blocks(frames):
-            rows = [(i, *unit) for i, raw in zip(frame["doc_id"], frame["raw"]) for unit in line_units(raw, min_words)]
+            rows = [(i, *unit) for i, raw in zip(frame["doc_id"], frame["raw"]) for unit in text_units(raw, min_words)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "stop", "digest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -51,19 +70,22 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     first = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
     return (units.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
+            .groupBy("doc_id").agg(outermost(F.collect_set(F.struct("start", "stop"))).alias("spans")))
 
 
 @F.pandas_udf(T.StringType())
 def without_spans(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    """Each text without its spans of UTF-8 bytes and the line break after each."""
+    """Each text without its spans of UTF-8 bytes and the white space after each; a line of which a part stays keeps its break."""
     kept = []
     for text, spans in zip(texts, removed):
         if text is not None and spans is not None and len(spans):
             raw, parts, at = text.encode(), [], 0
             for span in spans:
-                parts.append(raw[at:span["start"]])
-                at = span["stop"] + 1
+                if span["start"] > at:
+                    parts.append(raw[at:span["start"]])
+                at = span["stop"]
+                if raw[at:at + 1] != b"\n" or not parts or parts[-1].endswith(b"\n"):
+                    at += 1
             text = b"".join([*parts, raw[at:]]).decode()
         kept.append(text)
     return pd.Series(kept, dtype=object)
@@ -72,19 +94,20 @@ def without_spans(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, the remaining ``text`` and ``removed`` spans for every row of ``docs``.
 
-    ``removed`` holds byte offsets in the original UTF-8 text; the line break
-    after a removed line goes with it.  Null texts stay null, texts without a
-    repeated line stay as they are, and a text all of whose lines are repeated
+    Sentences that an earlier text holds leave like whole lines.  ``removed``
+    holds byte offsets in the original UTF-8 text; the line break after a
+    removed line goes with it.  Null texts stay null, texts without a repeated
+    line or sentence stay as they are, and a text all of whose lines are repeated
     becomes empty.  Rows that repeat a ``doc_id`` count as the same document.
     """
     spans = repeated_units(docs, min_words).withColumnRenamed("spans", "removed")
     return (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(spans, "doc_id", "left")
             .select("doc_id", without_spans("text", "removed").alias("text"),
-                    F.coalesce("removed", F.array().cast(SPANS)).alias("removed")))
+                    F.coalesce("removed", F.array().cast(SPAN_LIST)).alias("removed")))
 
 
 def clean_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with all its columns, repeated lines cut from ``text``."""
+    """``docs`` with all its columns, repeated lines and sentences cut from ``text``."""
     spans = repeated_units(docs, min_words).toDF("repeated_in", "repeated_spans")
     whole = docs.select("doc_id", F.struct(*docs.columns).alias("whole"))
     return (whole.join(spans, F.col("doc_id") == F.col("repeated_in"), "left")

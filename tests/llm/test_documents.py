@@ -122,6 +122,15 @@ def test_repeated_lines_leave_with_their_offsets(spark):
             assert rows[doc - 1][1].encode()[start:stop].decode().lower().split() == "first line of five words".split()
 
 
+def test_repeated_sentences_leave_lines_that_differ(spark):
+    rows = [(1, "One two three four five. Own words of the first text."), (2, "Here is a new start. One two three four five.\nnext line"),
+            (3, "one two  three four five. Here is a new start.\nlast"), (4, "One two three four five. Yes.\nHe said é. One two three four five. So it ends here now.")]
+    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i]["text"] for i in range(1, 5)] == [rows[0][1], "Here is a new start. \nnext line", "last",
+                                                       "Yes.\nHe said é. So it ends here now."]
+    assert [tuple(s) for s in found[3]["removed"]] == [(0, 25), (26, 46)]
+
+
 def test_likelihoods(spark, small_dir):
     """Held-out texts score better than under smoothed word counts, once these pay for spelling unseen words.
 
