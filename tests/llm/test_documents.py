@@ -132,16 +132,11 @@ def test_repeated_sentences_leave_lines_that_differ(spark):
 
 
 def test_likelihoods(spark, small_dir):
-    """Held-out texts score better than under smoothed word counts, once these pay for spelling unseen words.
-
-    The base score gives every unseen word the same chance, however many there
-    are; two bytes at 1 in 257 are the least that telling them apart costs.
-    """
+    """Held-out texts score better than under smoothed word counts."""
     found = queries.document_likelihoods(spark, small_dir).toPandas()
     assert np.isfinite(found["score"]).all() and (found["score"] < 0).all()
     held = found[found["held_out"]]
-    unseen = (held["n_tokens"] - held["n_known"]).sum()
-    assert held["score"].sum() > held["base_score"].sum() - 2 * np.log10(257) * unseen
+    assert held["score"].sum() > held["base_score"].sum()
 
 
 def test_chances_of_all_words_sum_to_one_at_most(spark):
