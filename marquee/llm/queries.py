@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from marquee.llm import text as tx
 from marquee.llm.bpe import decode_ids, encode_texts
+from marquee.llm.clustering import cluster_vectors
 from marquee.llm.decontaminate import find_items
 from marquee.llm.language_id import identify_language, language_prototypes
 from marquee.llm.line_dedup import remove_repeated_lines
 from marquee.llm.minhash import group_near_duplicates
 from marquee.llm.pitman_yor import score_texts
 from marquee.llm.repetition import judge_repetition
+from marquee.llm.resampling import resample
 from marquee.llm.scratch import new_folder
+from marquee.llm.sharding import assign_shards
 from marquee.llm.token_shards import write_token_shards
 from marquee.llm.toxicity import fit_chain, score_toxicity
 from marquee.llm.warc import read_archives, write_archives
@@ -117,3 +120,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = fit_chain(docs, toxicity_labels(_table(spark, data_dir, "labels")), ["low_quality", "toxic"])
     scored = score_toxicity(docs, chain)
     return scored.withColumn("is_toxic", F.col("p_toxic") >= TOXIC_FROM if chain.models else F.lit(False))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document; the 40 shards hold nearly equal bytes."""
+    placed = assign_shards(_table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 40 centroids for every embedding, with a digest of the centroid."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=40, rounds=5, width=64)
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(components.cast("binary"), 256)).drop("centroid")
