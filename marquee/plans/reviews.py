@@ -11,6 +11,7 @@ from marquee.operators import signals
 from marquee.plans.catalog import matched_films
 from marquee.session import output_dir
 from marquee.sources import io, tables
+from marquee.sources.versions import VersionedTable
 
 REVIEW_COLUMNS = ("tconst", "position", "review_date", "title", "body", "rating", "fetched_at")
 
@@ -19,41 +20,35 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     return signals.latest_versions(reviews).select(*REVIEW_COLUMNS)
 
 
-def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per film and page position; the newest fetch wins."""
-    return latest_reviews(tables.load(spark, data_dir, "reviews"))
+def latest_review_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current row per film and page position; the newest fetch wins.
+
+    With an output folder, the fetches are merged into its table ``reviews``.
+    """
+    fetched = tables.load(spark, data_dir, "reviews")
+    out = output_dir(spark, out_dir)
+    return merge_review_table(spark, fetched, f"{out}/reviews") if out else latest_reviews(fetched)
 
 
-def upsert_reviews(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Merge fetched reviews into the stored table: a newer fetch replaces the stored
-    row, an older or equal one never does."""
-    tagged = (stored.select(*REVIEW_COLUMNS).withColumn("_stored", F.lit(1))
-              .unionByName(fetched.select(*REVIEW_COLUMNS).withColumn("_stored", F.lit(0))))
-    keys = ["tconst", "position"]
-    cols = [c for c in REVIEW_COLUMNS if c not in keys]
-    best = tagged.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "_stored")).alias("r"))
-    return best.select(*keys, *[F.col("r")[c].alias(c) for c in cols])
+def review_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored current reviews: a newer fetch replaces a row, an older or equal one never does."""
+    return VersionedTable(spark, path, tables.schema_of("reviews"), ["tconst", "position"], ["fetched_at"])
 
 
 def merge_review_table(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
-    """Upsert ``fetched`` into the review table stored at ``path`` and return it.
+    """Merge ``fetched`` into the review table stored at ``path`` and return it.
 
-    The merged result is written to a staging folder beside the table before the
-    overwrite, so the old files are no longer needed when they are replaced.
+    The merge becomes visible as a whole once complete, and rewrites only parts
+    of about its own size.
     """
-    if io.is_complete(spark, path):
-        stored = spark.read.parquet(path)
-        merged = io.materialize(spark, upsert_reviews(stored, fetched), path.rstrip("/") + "_staging")
-    else:
-        merged = latest_reviews(fetched)
-    io.write_table(merged, path)
-    return spark.read.parquet(path)
+    table = review_table(spark, path)
+    table.append(fetched)
+    return table.read()
 
 
 def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current review the single text line its embedding is computed from."""
-    latest = latest_review_versions(spark, data_dir)
+    latest = latest_reviews(tables.load(spark, data_dir, "reviews"))
     return latest.select("tconst", "position", review_sentence("title", "body").alias("text"))
 
 
@@ -62,7 +57,7 @@ PRE_RELEASE_COLUMNS = ("listing_id", "tconst", "release_date", "review_count", "
 
 
 def pre_release_reviews(spark: SparkSession, data_dir: str, films: DataFrame) -> DataFrame:
-    lists = signals.reviews_until_release(films, latest_review_versions(spark, data_dir))
+    lists = signals.reviews_until_release(films, latest_reviews(tables.load(spark, data_dir, "reviews")))
     return signals.attach_reviews(films, lists).select(*PRE_RELEASE_COLUMNS)
 
 

@@ -41,7 +41,7 @@ def dump_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return df.withColumns({c: F.when(F.col(c) != F.lit(DUMP_NULL), F.col(c)) for c in cols})
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +49,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 

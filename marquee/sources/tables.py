@@ -41,6 +41,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "rev_id BIGINT, article STRING, ts TIMESTAMP_NTZ, logged_at TIMESTAMP_NTZ, user STRING, "
         "size INT, minor BOOLEAN, client STRING"
     ),
+    "pageviews": "tconst STRING, article STRING, day DATE, views BIGINT",
 }
 
 # Catalog dumps mark a missing value with this text instead of a null.

@@ -1,52 +1,24 @@
 """Streaming upsert of review fetches into the current review table.
 
-The table is partitioned by a hash bucket of the film id; a micro-batch
-rewrites only the buckets it touches.  The merge keeps the newest fetch per
-(film, position), so replaying a batch gives the same table.
+A micro-batch adds a part with its newest fetches and publishes it together with
+its number.  The newest fetch per (film, position) is current, so a replayed
+batch changes nothing, and a stop at any point leaves the former version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.plans.reviews import REVIEW_COLUMNS, latest_reviews, upsert_reviews
-from marquee.sources import io
-from marquee.streaming import epochs
-
-BUCKETS = 64
-
-
-def bucket_of(col: str = "tconst", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+from marquee.plans.reviews import review_table
 
 
 def run_review_upserts(spark: SparkSession, source: str, root: str, schema, max_files: int | None = None
                        ) -> DataFrame:
-    table = f"{root}/table"
-
-    def step(batch: DataFrame, epoch: int) -> None:
-        if epoch in epochs.committed_epochs(spark, root):
-            return
-        fetched = latest_reviews(batch).withColumn("bucket", bucket_of())
-        touched = [r["bucket"] for r in fetched.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if io.path_exists(spark, table):
-            stored = spark.read.parquet(table).filter(F.col("bucket").isin(touched)).drop("bucket")
-            merged = upsert_reviews(stored, fetched.drop("bucket")).withColumn("bucket", bucket_of())
-        else:
-            merged = fetched
-        staged = f"{root}/_staging/epoch={epoch}"
-        merged.select(*REVIEW_COLUMNS, "bucket").write.mode("overwrite").parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
-        epochs.commit(spark, root, epoch)
-
+    table = review_table(spark, f"{root}/table")
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    query = (reader.parquet(source).writeStream.foreachBatch(step)
+    query = (reader.parquet(source).writeStream.foreachBatch(lambda batch, epoch: table.append(batch, "fetches", epoch))
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table).drop("bucket")
+    return table.read()
