@@ -2,8 +2,8 @@
 imputation, scaling, outlier capping, text vectors and the train/test split.
 
 Anything fitted (medians, fences, vocabularies, scales) is computed on
-training rows only and then applied to every row.  Fitted scalars are scalar
-subqueries, so they reach the executors as literals without a join.
+training rows only and then applied to every row.  Fitted numbers reach the
+executors as literals or scalar subqueries, without a join.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import comma_items, is_blank, strip_space
+from marquee.operators.quantiles import distributions
 
 
 def label_success(films: DataFrame, multiple: float = 2.0, budget: str = "budget",
@@ -120,9 +121,10 @@ def apply_label_codes(df: DataFrame, col: str, codes: DataFrame, out: str) -> Da
     return joined.withColumn(out, F.coalesce(F.col(out), unseen))
 
 
-def median_of(df: DataFrame, col: str) -> Column:
-    """Exact median (mean of the two middle values) of ``col`` over ``df`` as a scalar."""
-    return df.select(F.median(col)).scalar()
+def quantiles_of(df: DataFrame, col: str, shares: Sequence[float]) -> list[Column]:
+    """Exact quantiles of ``col`` over the stored ``df`` as literals, null without values."""
+    found = distributions(df.select(F.lit(0).alias("all"), col), "all", col, shares)
+    return [F.lit(q).cast("double") for q in (found[0].quantiles if found else [None] * len(shares))]
 
 
 def impute_median(df: DataFrame, cols: Sequence[str], zero_is_missing: bool = True,
@@ -136,7 +138,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], zero_is_missing: bool = Tr
         present = train.select(F.col(c).cast("double").alias(c))
         present = present.filter(F.col(c).isNotNull() & (F.col(c) != 0) if zero_is_missing
                                  else F.col(c).isNotNull())
-        out[c] = F.when(missing, median_of(present, c)).otherwise(value)
+        out[c] = F.when(missing, quantiles_of(present, c, [0.5])[0]).otherwise(value)
     return df.withColumns(out)
 
 
@@ -155,8 +157,7 @@ def standardize(df: DataFrame, cols: Sequence[str], train_filter: Column | None
 
 def iqr_fences(train: DataFrame, col: str, k: float = 1.5) -> tuple[Column, Column]:
     """Lower and upper interquartile fences of ``col`` fitted on ``train`` (linear quartiles)."""
-    q = train.select(F.percentile(col, F.array(F.lit(0.25), F.lit(0.75)))).scalar()
-    q1, q3 = q[0], q[1]
+    q1, q3 = quantiles_of(train, col, [0.25, 0.75])
     return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
 
 
@@ -175,8 +176,9 @@ def impute_by_group(df: DataFrame, col: str, group: str, out: str,
     """Fill missing ``col`` with the training median of its group, else the overall training median."""
     train = df.filter(train_filter) if train_filter is not None else df
     train = train.filter(F.col(col).isNotNull())
-    by_group = train.groupBy(group).agg(F.median(col).alias("_group_median"))
-    overall = median_of(train, col)
+    medians = [(g, found.quantiles[0]) for g, found in distributions(train, group, col, [0.5]).items()]
+    by_group = df.sparkSession.createDataFrame(medians, f"`{group}` {df.schema[group].dataType.simpleString()}, _group_median double")
+    overall = quantiles_of(train, col, [0.5])[0]
     joined = df.join(by_group, group, "left")
     return (joined.withColumns({
         out: F.coalesce(F.col(col).cast("double"), F.col("_group_median"), overall),

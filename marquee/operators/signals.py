@@ -145,9 +145,9 @@ def interest_window(films: DataFrame, series: DataFrame, days: int = 30) -> Data
     day, both ends included; exactly repeated series rows count once."""
     pairs = films.select("tconst", "release_date").filter(
         F.col("tconst").isNotNull() & F.col("release_date").isNotNull()).distinct()
-    uniq = series.dropDuplicates()
-    j = uniq.join(pairs, "tconst")
-    return j.filter(F.col("day").between(F.date_sub("release_date", days), F.col("release_date")))
+    inside = F.col("day").between(F.date_sub("release_date", days), F.col("release_date"))
+    # Only rows inside some window are shuffled to find repeats.
+    return series.join(pairs, "tconst").filter(inside).dropDuplicates()
 
 
 def pre_release_interest(films: DataFrame, series: DataFrame, as_of: dt.date, days: int = 30

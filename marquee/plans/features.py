@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import features, linkage, profiling, signals
+from marquee.operators.quantiles import distributions
 from marquee.plans import catalog, details, interest
 from marquee.plans.listing import typed_listing
 from marquee.session import output_dir
@@ -177,12 +178,12 @@ def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each numeric feature with the Hit/Flop label."""
     cols = [c for c in PROFILE_COLUMNS if c not in ("roi", "success_class")]
-    return profiling.target_correlation(_feature_table(spark, data_dir), "success_class", cols)
+    return profiling.target_correlation(io.cut_lineage(_feature_table(spark, data_dir)), "success_class", cols)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric features."""
-    return profiling.correlation_matrix(_feature_table(spark, data_dir), PROFILE_COLUMNS)
+    return profiling.correlation_matrix(io.cut_lineage(_feature_table(spark, data_dir)), PROFILE_COLUMNS)
 
 
 def roi_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,10 +191,11 @@ def roi_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = film_rows(spark, data_dir).filter(F.col("success_class").isNotNull())
     band = (F.when(F.col("budget") < 10_000_000, "<10M").when(F.col("budget") < 50_000_000, "10-50M")
             .when(F.col("budget") < 100_000_000, "50-100M").otherwise(">=100M"))
-    seg = rows.select("success_class", "roi", F.explode(F.array(
-        F.struct(F.lit("franchise").alias("dimension"),
-                 F.when(F.col("is_franchise") == 1, "yes").otherwise("no").alias("value")),
-        F.struct(F.lit("budget_band").alias("dimension"), band.alias("value")))).alias("s"))
-    return seg.groupBy("s.dimension", "s.value").agg(
-        F.count(F.lit(1)).alias("film_count"), F.avg("success_class").alias("hit_rate"),
-        F.median("roi").alias("median_roi"))
+    seg = io.cut_lineage(rows.select("success_class", "roi", F.explode(F.array(
+        F.concat(F.lit("franchise:"), F.when(F.col("is_franchise") == 1, "yes").otherwise("no")),
+        F.concat(F.lit("budget_band:"), band))).alias("segment")))
+    medians = [(segment, found.quantiles[0]) for segment, found in distributions(seg, "segment", "roi", [0.5]).items()]
+    totals = seg.groupBy("segment").agg(F.count(F.lit(1)).alias("film_count"), F.avg("success_class").alias("hit_rate"))
+    name = F.split("segment", ":")
+    return totals.join(spark.createDataFrame(medians, "segment string, median_roi double"), "segment", "left").select(
+        name[0].alias("dimension"), name[1].alias("value"), "film_count", "hit_rate", "median_roi")

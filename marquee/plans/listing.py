@@ -48,7 +48,7 @@ def budget_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget count, minimum, exact quartiles and maximum per release year."""
     films = typed_listing(spark, data_dir).filter(
         F.col("release_year").isNotNull() & F.col("budget").isNotNull())
-    s = profiling.quartile_summary(films, "release_year", "budget")
+    s = profiling.quartile_summary(io.cut_lineage(films.select("release_year", "budget")), "release_year", "budget")
     return s.select("release_year", F.col("n").alias("film_count"), F.col("min").alias("min_budget"),
                     "q1", "median", "q3", F.col("max").alias("max_budget"))
 
