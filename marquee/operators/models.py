@@ -6,11 +6,12 @@ every fit and every prediction is a distributed Spark job.
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassificationModel, GBTClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +19,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources.versions import Manifests
+
 # Pre-release inputs of the Hit/Flop classifiers, in model order.
 HIT_FEATURES = ("is_franchise", "release_year", "writer_avg_gross", "log_interest", "log_budget",
                 "genre_action")
@@ -53,6 +56,17 @@ def fit_classifier(train: DataFrame, kind: str, features: Sequence[str] = HIT_FE
     return pipe.fit(rows)
 
 
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The boosted model as it was after ``count`` trees."""
+    gateway = SparkContext._gateway
+    trees = model._java_obj.trees()
+    kind = gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    kept, weights = gateway.new_array(kind, count), gateway.new_array(gateway.jvm.double, count)
+    for i in range(count):
+        kept[i], weights[i] = trees[i], model.treeWeights[i]
+    return GBTClassificationModel(gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, kept, weights))
+
+
 def hit_probability(model: PipelineModel, rows: DataFrame, features: Sequence[str] = HIT_FEATURES
                     ) -> DataFrame:
     """Rows with ``hit_probability`` (class-1 probability) and ``predicted_class`` (p >= 0.5)."""
@@ -73,21 +87,27 @@ def importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, features: Sequence[str],
                metrics: DataFrame | None = None, importance: DataFrame | None = None) -> None:
-    """Save a model with its ordered feature list, metrics and importances."""
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(list(features)),)], "features string").write.mode(
-        "overwrite").json(f"{path}/features")
-    if metrics is not None:
-        metrics.write.mode("overwrite").parquet(f"{path}/metrics")
-    if importance is not None:
-        importance.write.mode("overwrite").parquet(f"{path}/importances")
+    """Save a model with its ordered feature list, metrics and importances.
+
+    Each save has a folder of its own; a manifest names it once it is complete,
+    so a stopped save leaves the former model in use.
+    """
+    name = f"fit-{uuid.uuid4().hex}"
+    model.write().save(f"{path}/{name}/model")
+    for table, rows in (("metrics", metrics), ("importances", importance)):
+        if rows is not None:
+            rows.write.parquet(f"{path}/{name}/{table}")
+    Manifests(spark, path).publish({"folder": name, "features": list(features)})
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    return bool(Manifests(spark, path).numbers())
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:
-    """A saved model and its ordered feature list."""
-    model = PipelineModel.load(f"{path}/model")
-    features = json.loads(spark.read.json(f"{path}/features").first()["features"])
-    return model, features
+    """The model saved last and its ordered feature list."""
+    saved = Manifests(spark, path).read()
+    return PipelineModel.load(f"{path}/{saved['folder']}/model"), saved["features"]
 
 
 def fit_ridge(train: DataFrame, features_col: str, label: str, alpha: float = 1.0) -> object:

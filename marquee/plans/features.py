@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import features, linkage, profiling, signals
+from marquee.operators.preparation import Preparation
 from marquee.operators.quantiles import distributions
 from marquee.plans import catalog, details, interest
 from marquee.plans.listing import typed_listing
@@ -199,3 +200,27 @@ def roi_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.split("segment", ":")
     return totals.join(spark.createDataFrame(medians, "segment string, median_roi double"), "segment", "left").select(
         name[0].alias("dimension"), name[1].alias("value"), "film_count", "hit_rate", "median_roi")
+
+
+MODEL_COLUMNS = ("listing_id", "split", "success_class", "log_budget", "log_interest", "log_director_avg_gross",
+                 "log_writer_avg_gross", "release_year", "release_month", "is_summer", "is_holiday", "is_franchise",
+                 "is_english", "genre_count", "company_count", "country_count", "language_count", "runtime_minutes",
+                 "primary_genre_code", "creative_type_code", "genre_flags")
+
+
+def model_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One encoded row per labelled film, split into training and test rows.
+
+    Encodings are fitted on all training films, labelled or not.  With an output
+    folder, writes ``model_dataset/train``, ``model_dataset/test`` and the fitted
+    preparation, with which ``Preparation.load`` encodes new films alike.
+    """
+    rows = io.cut_lineage(_with_split(film_rows(spark, data_dir)))
+    fitted = Preparation.fit(rows.filter(is_train()))
+    encoded = fitted.apply(rows.filter(F.col("success_class").isNotNull())).select(*MODEL_COLUMNS)
+    out = output_dir(spark, out_dir)
+    if not out:
+        return encoded
+    fitted.save(spark, f"{out}/model_dataset/preparation")
+    parts = [io.stage(spark, encoded.filter(F.col("split") == part), out, f"model_dataset/{part}") for part in ("train", "test")]
+    return parts[0].unionByName(parts[1])

@@ -108,7 +108,7 @@ def score_films_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = output_dir(spark, out_dir)
     path = f"{out}/{MODEL_DIR}" if out else None
-    if path and not io.path_exists(spark, f"{path}/model"):
+    if path and not models.is_saved(spark, path):
         train_hit_classifiers(spark, data_dir, out)
     if path:
         model, feats = models.load_model(spark, path)

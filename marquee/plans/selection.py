@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import random
 import statistics
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -71,7 +75,6 @@ def learning_curve(spark: SparkSession, data_dir: str, kind: str = "forest") ->
         return (step / 10, float(statistics.mean(n_train)), float(statistics.mean(train_f1)),
                 float(statistics.pstdev(train_f1)), float(cv.avgMetrics[0]), float(cv.stdMetrics[0]))
 
-    from concurrent.futures import ThreadPoolExecutor
     # Sizes are independent; their fits run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
         out = list(pool.map(one_size, range(1, 11)))
@@ -93,7 +96,6 @@ def forward_feature_selection(spark: SparkSession, data_dir: str, kind: str = "t
     Validation rows are one key-hash fold of the training rows; the candidates
     of a step are fitted as concurrent Spark jobs.
     """
-    from concurrent.futures import ThreadPoolExecutor
     cands = list(CANDIDATES)
     rows = io.cut_lineage(training_rows(spark, data_dir, cands))
     train, valid = rows.filter(F.col("fold") != 0), rows.filter(F.col("fold") == 0)
@@ -118,7 +120,7 @@ def forward_feature_selection(spark: SparkSession, data_dir: str, kind: str = "t
 def tune_hit_classifier(spark: SparkSession, data_dir: str, n_random: int = 3) -> DataFrame:
     """Grid search over forest settings and randomized search over boosted-tree settings,
     each scored by cross-validated F1; one row per setting, ranked within its search."""
-    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+    from pyspark.ml.classification import RandomForestClassifier
     feats = list(models.HIT_FEATURES)
     rows = io.cut_lineage(training_rows(spark, data_dir, feats))
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
@@ -144,3 +146,35 @@ def tune_hit_classifier(spark: SparkSession, data_dir: str, n_random: int = 3) -
     from pyspark.sql import Window
     w = Window.partitionBy("search").orderBy(F.col("cv_f1").desc(), "trees_or_iterations", "max_depth")
     return table.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def validation_score_grid(spark: SparkSession, data_dir: str, tree_counts: Sequence[int] = (10, 20, 40),
+                          depths: Sequence[int] = (2, 4, 6), folds: int = 5) -> DataFrame:
+    """Cross-validated F1 of the boosted classifier for every pair of tree count and depth.
+
+    Trees are added one after the other, so the first trees of the longest fit
+    are the shorter model: each depth and fold is fitted once.  Folds follow
+    from the listing id alone.  Test rows take no part.
+    """
+    feats = list(models.HIT_FEATURES)
+    rows = training_rows(spark, data_dir, feats).withColumn("fold", F.pmod(F.xxhash64("listing_id", F.lit("grid")), F.lit(folds)).cast("int"))
+    rows = io.cut_lineage(VectorAssembler(inputCols=feats, outputCol="features").transform(rows).select("fold", "label", "features"))
+    sizes = {row["fold"]: row["n"] for row in rows.groupBy("fold").agg(F.count("*").alias("n")).collect()}
+
+    def scores(task: tuple[int, int]) -> list[tuple[int, int, float]]:
+        depth, fold = task
+        longest = GBTClassifier(maxIter=max(tree_counts), maxDepth=depth, stepSize=0.1, seed=models.SEED).fit(rows.filter(F.col("fold") != fold))
+        held = rows.filter(F.col("fold") == fold)
+        return [(count, depth, _f1().evaluate(models.first_trees(longest, count).transform(held))) for count in tree_counts]
+
+    # A fold needs rows of its own, and others to learn from.
+    tasks = [(depth, fold) for depth in depths for fold in sizes if len(sizes) > 1]
+    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
+        found = [score for part in pool.map(scores, tasks) for score in part]
+    grid = []
+    for count, depth in product(tree_counts, depths):
+        f1 = [score for c, d, score in found if (c, d) == (count, depth)] or [0.0]
+        grid.append((count, depth, sum(sizes.values()), statistics.mean(f1), statistics.pstdev(f1)))
+    grid.sort(key=lambda row: (-row[3], row[0], row[1]))
+    return spark.createDataFrame([(*row, rank) for rank, row in enumerate(grid, 1)],
+                                 "tree_count int, max_depth int, row_count bigint, mean_f1 double, std_f1 double, rank int")

@@ -25,6 +25,43 @@ from pyspark.sql import types as T
 from marquee.sources.io import hadoop_path
 
 
+class Manifests:
+    """Numbered JSON files in a folder; each appears as a whole, by one rename, and the last one counts."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def numbers(self) -> list[int]:
+        fs, folder = hadoop_path(self.spark, self.folder)
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(int(name.removesuffix(".json")) for name in names if name.removesuffix(".json").isdigit())
+
+    def read(self, number: int | None = None) -> dict | None:
+        """Content of file ``number``, by default the last one; None without any."""
+        found = self.numbers() if number is None else [number]
+        if not found:
+            return None
+        fs, file = hadoop_path(self.spark, f"{self.folder}/{found[-1]}.json")
+        stream = fs.open(file)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def publish(self, content: dict, number: int | None = None) -> None:
+        """Add ``content`` as the next file, or as ``number`` if nobody else has."""
+        number = max(self.numbers(), default=0) + 1 if number is None else number
+        fs, file = hadoop_path(self.spark, f"{self.folder}/{number}.json")
+        _, draft = hadoop_path(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
+        out.write(json.dumps(content).encode())
+        out.close()
+        if fs.exists(file) or not fs.rename(draft, file):
+            raise RuntimeError(f"{file} was published by another writer")
+
+
 class VersionedTable:
     """One current row per ``key`` in the folder ``path``.
 
@@ -36,26 +73,15 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, key: Sequence[str],
                  newest: Sequence[str] = ()):
         self.spark, self.path, self.key, self.newest = spark, path.rstrip("/"), list(key), list(newest)
+        self.manifests = Manifests(spark, f"{self.path}/versions")
         self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
     def versions(self) -> list[int]:
-        fs, folder = hadoop_path(self.spark, f"{self.path}/versions")
-        if not fs.exists(folder):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return sorted(int(name.removesuffix(".json")) for name in names if name.removesuffix(".json").isdigit())
+        return self.manifests.numbers()
 
     def manifest(self, version: int | None = None) -> dict:
         """Version, parts and progress of ``version``, by default the last one."""
-        found = self.versions()
-        if version is None and not found:
-            return {"version": 0, "parts": [], "progress": {}}
-        fs, file = hadoop_path(self.spark, f"{self.path}/versions/{found[-1] if version is None else version}.json")
-        stream = fs.open(file)
-        try:
-            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+        return self.manifests.read(version) or {"version": 0, "parts": [], "progress": {}}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, as of ``version`` if one is given."""
@@ -76,7 +102,8 @@ class VersionedTable:
         if recent > 1:
             parts = parts[:-recent] + [self._write(self._merged(parts[-recent:]))]
         progress = now["progress"] if writer is None else now["progress"] | {writer: step}
-        self._publish({"version": now["version"] + 1, "parts": parts, "progress": progress})
+        version = now["version"] + 1
+        self.manifests.publish({"version": version, "parts": parts, "progress": progress}, version)
         return True
 
     def _merged(self, parts: list[dict]) -> DataFrame:
@@ -101,15 +128,6 @@ class VersionedTable:
         rows.select(*self.schema.names).write.parquet(f"{self.path}/parts/{name}")
         return {"name": name, "rows": self.spark.read.schema(self.schema).parquet(f"{self.path}/parts/{name}").count()}
 
-    def _publish(self, manifest: dict) -> None:
-        fs, file = hadoop_path(self.spark, f"{self.path}/versions/{manifest['version']}.json")
-        _, draft = hadoop_path(self.spark, f"{self.path}/versions/{uuid.uuid4().hex}.draft")
-        out = fs.create(draft, False)
-        out.write(json.dumps(manifest).encode())
-        out.close()
-        if fs.exists(file) or not fs.rename(draft, file):
-            raise RuntimeError(f"version {manifest['version']} of {self.path} was published by another writer")
-
 
 def _recent(parts: list[dict]) -> int:
     """How many of the last parts to merge: each is at most twice as large as all newer ones together."""

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from marquee.plans import streams
-from marquee.sources.versions import VersionedTable, _recent
+from marquee.sources.versions import Manifests, VersionedTable, _recent
 from marquee.streaming.buzz import run_release_buzz
 from tests.compare import assert_same_rows
 
@@ -66,16 +66,16 @@ def test_one_stream_runs_ahead_and_a_write_is_stopped(spark, scratch_dir, monkey
         arrive(other, part)
     arrive(first, 2)
 
-    publish, calls = VersionedTable._publish, []
+    publish, calls = Manifests.publish, []
 
-    def stop_once(table, manifest):
-        calls.append(table.path)
+    def stop_once(manifests, content, number):
+        calls.append(number)
         if len(calls) == 2:
             raise OSError("stopped on purpose")
-        publish(table, manifest)
+        publish(manifests, content, number)
 
     with monkeypatch.context() as patch:
-        patch.setattr(VersionedTable, "_publish", stop_once)
+        patch.setattr(Manifests, "publish", stop_once)
         with pytest.raises(Exception, match="stopped on purpose"):
             run([other])
     found = run(sources).collect()
