@@ -1,7 +1,10 @@
 """Corpus operators on small rows the tests build, odd ones included."""
 
+import math
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -140,14 +143,32 @@ def test_likelihoods(spark, small_dir):
 
 
 def test_chances_of_all_words_sum_to_one_at_most(spark):
-    """Every word of the training texts is scored once, as a text of its own."""
+    """Every word of the training texts is scored after the start of a text and after a common word."""
     rng = random.Random(5)
     vocabulary = sorted(set(words(rng, 300)))
-    rows = [(i, " ".join(rng.choices(vocabulary[:100], k=50))) for i in range(40)] + [(1000 + i, w) for i, w in enumerate(vocabulary)]
-    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("doc_id")
-    end = score_texts(spark.createDataFrame(rows + [(5000, "")], "doc_id long, text string")).toPandas().set_index("doc_id").loc[5000, "score"]
-    total = sum(10 ** (found.loc[1000 + i, "score"] - end) for i in range(len(vocabulary))) + 10 ** end
-    assert 0.8 < total < 1.02
+    rows = [(i, " ".join(rng.choices(vocabulary[:100], k=50))) for i in range(40)]
+    rows += [(1000 + i, w) for i, w in enumerate(vocabulary)] + [(2000 + i, f"{vocabulary[0]} {w}") for i, w in enumerate(vocabulary)]
+    rows += [(5000, ""), (5001, vocabulary[0])]
+    found = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), each_token=True).collect()}
+    for first, end, place in ((1000, 5000, 0), (2000, 5001, 1)):
+        chances = [10 ** found[i]["token_scores"][place] for i in [*range(first, first + len(vocabulary)), end]]
+        assert 0.8 < sum(chances) < 1.02
+    assert all(r["score"] == pytest.approx(sum(r["token_scores"])) and r["n_tokens"] == len(r["token_scores"]) for r in found.values())
+
+
+def test_likelihoods_depend_on_the_order_of_words(spark):
+    """Counts and base scores equal a plain count; a known order of words scores above a new one."""
+    texts = ["The cat sat on the mat", "the cat sat on a chair"] * 5 + ["the cat sat", "sat cat the", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in score_texts(docs).collect()}
+    cut = [(t or "").lower().split() + [""] for t in texts]
+    counts = Counter(w for i, t in enumerate(cut) if zlib.crc32(str(i).encode()) % 10 for w in t)
+    total = sum(counts.values())
+    for i, t in enumerate(cut):
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in t)
+        assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(t), sum(counts[w] > 0 for w in t), total)
+        assert found[i]["base_score"] == pytest.approx(base, rel=1e-6)
+    assert found[10]["score"] > found[11]["score"] + 1
 
 
 def test_held_out_languages(spark, sf_dir):
