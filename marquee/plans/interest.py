@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import linkage, signals
+from marquee.operators import linkage, payloads, signals
 from marquee.plans.catalog import matched_films
 from marquee.session import output_dir
 from marquee.sources import io, tables
@@ -61,6 +61,26 @@ def interest_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.select("listing_id", "days_present", "days_missing", "peak_interest")
 
 
+def pageview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, mean and peak daily article views of each film over the 31 days before the reporting date.
+
+    Films whose article had no views then have zeros.
+    """
+    views = tables.load(spark, data_dir, "pageviews")
+    daily = views.distinct().select(F.col("tconst").alias("article"), F.col("day").alias("date"), "views")
+    return payloads.pageview_summary(views.select("tconst").distinct(), daily, AS_OF, title="tconst")
+
+
+PAGEVIEW_SUMMARY_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM pageviews WHERE day BETWEEN DATE '2026-05-31' AND DATE '2026-06-30'),
+s AS (SELECT tconst, sum(views) AS total, avg(views) AS mean, max(views) AS peak FROM v GROUP BY tconst)
+SELECT f.tconst, coalesce(total, 0)::BIGINT AS total_views, coalesce(mean, 0.0) AS mean_daily_views,
+       coalesce(peak, 0)::BIGINT AS peak_views
+FROM (SELECT DISTINCT tconst FROM pageviews) f LEFT JOIN s USING (tconst)
+"""
+
+
 def _films_sql() -> str:
     from marquee.plans.catalog import MATCH_FILMS_TO_CATALOG_SQL
     from marquee.plans.listing import TYPED_LISTING_SQL

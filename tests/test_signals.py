@@ -96,3 +96,7 @@ def test_review_upsert_newer_wins(spark, scratch_dir):
         ("tt2", 1, "", "c", "added", 3, t)], cols)
     merged = {(r.tconst, r.position): r.body for r in reviews.merge_review_table(spark, later, path).collect()}
     assert merged == {("tt1", 1): "new", ("tt1", 2): "keep", ("tt2", 1): "added"}
+
+
+def test_pageview_summary_equals_sql(spark, sf_dir, duck):
+    assert_same_rows(interest.pageview_summary(spark, sf_dir), duck, interest.PAGEVIEW_SUMMARY_SQL)
