@@ -59,6 +59,18 @@ def match_nearest_year(films: DataFrame, summary: DataFrame, key: str = "title_k
             .drop("_key", "candidates", "lone", "years", "_m"))
 
 
+def attach(df: DataFrame, lookup: DataFrame, key: str, row_id: str = "listing_id") -> DataFrame:
+    """Left join of ``lookup`` on the text ``key``, whose null may be a large part of ``df``.
+
+    Rows without a key never match.  They are spread by ``row_id``, which would
+    otherwise all meet in the task of the null key.
+    """
+    nowhere = F.concat(F.lit("\0"), F.pmod(F.xxhash64(row_id), F.lit(1 << 16)).cast("string"))
+    found = lookup.withColumnRenamed(key, "_found")
+    return (df.withColumn("_place", F.coalesce(F.col(key), nowhere)).join(found, F.col("_place") == F.col("_found"), "left")
+            .drop("_place", "_found"))
+
+
 def match_report(matched: DataFrame, id_col: str = "tconst") -> DataFrame:
     """Rows, matched rows, unmatched rows and the match rate in one aggregate."""
     return matched.agg(F.count(F.lit(1)).alias("total_rows"), F.count(id_col).alias("matched")).select(
@@ -89,7 +101,7 @@ def resolve_id_lists(df: DataFrame, key: str, cols: Sequence[str], names: DataFr
     for p in parts[1:]:
         long = long.unionByName(p)
     lookup = names.select(F.col(id_col).alias("_id"), F.col(name_col).alias("_name"))
-    resolved = long.join(lookup, "_id", "left").withColumn("_name", F.coalesce("_name", "_id"))
+    resolved = attach(long, lookup, "_id", key).withColumn("_name", F.coalesce("_name", "_id"))
     aggs = []
     for c in cols:
         item = F.when((F.col("_list") == c) & F.col("_pos").isNotNull(),

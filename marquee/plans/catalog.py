@@ -93,7 +93,7 @@ def crew_names(spark: SparkSession, data_dir: str, tconsts: DataFrame) -> DataFr
 def films_with_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = matched_films(spark, data_dir)
     names = crew_names(spark, data_dir, matched.select("tconst").filter(F.col("tconst").isNotNull()))
-    return matched.join(names, "tconst", "left")
+    return linkage.attach(matched, names, "tconst")
 
 
 def enrich_films_with_crew_names(spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -65,7 +65,7 @@ def film_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = linkage.match_nearest_year(films, summary)
     crew_ids = catalog.crew_names(spark, data_dir,
                                   matched.select("tconst").filter(F.col("tconst").isNotNull()))
-    crew = matched.select("listing_id", "tconst").join(crew_ids, "tconst", "left")
+    crew = linkage.attach(matched.select("listing_id", "tconst"), crew_ids, "tconst")
     interest_rows = signals.pre_release_interest(
         matched.filter(F.col("release_year") > interest.MIN_YEAR).select("listing_id", "tconst", "release_date"),
         tables.load(spark, data_dir, "search_interest"), interest.AS_OF, interest.WINDOW_DAYS)

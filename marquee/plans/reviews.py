@@ -3,7 +3,9 @@ pre-release review table of each listing film (resumable)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import review_sentence
@@ -46,6 +48,81 @@ def merge_review_table(spark: SparkSession, fetched: DataFrame, path: str) -> Da
     return table.read()
 
 
+HISTORY_SCHEMA = ("tconst string, position int, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+                  "fetch_count bigint, review_date string, title string, body string, rating int")
+
+
+def review_versions(fetches: DataFrame) -> DataFrame:
+    """One row per version of each review, numbered from 1 in the order of fetching.
+
+    A version starts where a fetch differs from the one just before it, and
+    holds until the next starts.  Copies of a fetch count once.
+    """
+    text = F.struct("review_date", "title", "body", "rating")
+    fetched = fetches.dropDuplicates(["tconst", "position", "fetched_at"]).select("tconst", "position", "fetched_at", text.alias("text"))
+    in_time = Window.partitionBy("tconst", "position").orderBy("fetched_at")
+    # Before the first fetch there is nothing, which differs from any text.
+    starts = (~F.lag("text").over(in_time).eqNullSafe(F.col("text"))).cast("int")
+    numbered = fetched.withColumn("starts", starts).withColumn("version", F.sum("starts").over(in_time).cast("int"))
+    versions = numbered.groupBy("tconst", "position", "version").agg(
+        F.min("fetched_at").alias("valid_from"), F.count("*").alias("fetch_count"), F.min_by("text", "fetched_at").alias("text"))
+    following = F.lead("valid_from").over(Window.partitionBy("tconst", "position").orderBy("version"))
+    return versions.withColumn("valid_to", following).select(
+        "tconst", "position", "version", "valid_from", "valid_to", "fetch_count", "text.*")
+
+
+def merge_review_history(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
+    """Add a batch of fetches to the history stored at ``path`` and return it.
+
+    Batches may come in any order.  Only reviews in the batch are worked out
+    again; the result appears as a whole.  A batch that was stopped on its way
+    can be merged again.
+    """
+    keys = ["tconst", "position", "fetched_at"]
+    arrived = VersionedTable(spark, f"{path}/fetches", tables.schema_of("reviews"), keys)
+    history = VersionedTable(spark, f"{path}/versions", HISTORY_SCHEMA, ["tconst", "position", "version"])
+    arrived.append(fetched.dropDuplicates(keys))
+    touched = fetched.select("tconst", "position").distinct()
+    # More fetches never make fewer versions, so every stored row of these reviews is replaced.
+    history.append(review_versions(arrived.read().join(touched, ["tconst", "position"], "left_semi")))
+    return history.read()
+
+
+def reviews_as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The review table as it was at ``moment``."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(
+        "tconst", "position", "review_date", "title", "body", "rating")
+
+
+def review_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each review with the time it was current.
+
+    With an output folder, the fetches are merged into its ``review_history``.
+    """
+    fetched = tables.load(spark, data_dir, "reviews")
+    out = output_dir(spark, out_dir)
+    return merge_review_history(spark, fetched, f"{out}/review_history") if out else review_versions(fetched)
+
+
+REVIEW_VERSION_HISTORY_SQL = """
+WITH f AS (SELECT DISTINCT * FROM reviews),
+d AS (
+  SELECT *, (review_date, title, body, rating) IS DISTINCT FROM lag((review_date, title, body, rating)) OVER w
+            OR row_number() OVER w = 1 AS starts
+  FROM f WINDOW w AS (PARTITION BY tconst, position ORDER BY fetched_at)),
+n AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY tconst, position ORDER BY fetched_at)::INTEGER AS version FROM d),
+v AS (
+  SELECT tconst, position, version, min(fetched_at) AS valid_from, count(*) AS fetch_count,
+         any_value(review_date) AS review_date, any_value(title) AS title, any_value(body) AS body, any_value(rating) AS rating
+  FROM n GROUP BY ALL)
+SELECT tconst, position, version, valid_from,
+       lead(valid_from) OVER (PARTITION BY tconst, position ORDER BY version) AS valid_to,
+       fetch_count, review_date, title, body, rating
+FROM v
+"""
+
+
 def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current review the single text line its embedding is computed from."""
     latest = latest_reviews(tables.load(spark, data_dir, "reviews"))

@@ -12,6 +12,7 @@ import random
 import statistics
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import product
 
 from pyspark.ml import Pipeline
@@ -22,8 +23,9 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import models
+from marquee.operators import evaluation, features, models
 from marquee.plans.models import hit_rows
+from marquee.session import output_dir
 from marquee.sources import io
 
 FOLDS = 3
@@ -178,3 +180,38 @@ def validation_score_grid(spark: SparkSession, data_dir: str, tree_counts: Seque
     grid.sort(key=lambda row: (-row[3], row[0], row[1]))
     return spark.createDataFrame([(*row, rank) for rank, row in enumerate(grid, 1)],
                                  "tree_count int, max_depth int, row_count bigint, mean_f1 double, std_f1 double, rank int")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          years: Sequence[int] = range(2016, 2026)) -> DataFrame:
+    """Quality of hit predictions for each year's films by models of earlier years only.
+
+    Reported over all years, by year and by primary genre.  Writes every
+    prediction to ``backtest_predictions``.  A year without earlier films is not
+    predicted.
+    """
+    feats = list(models.HIT_FEATURES)
+    rows = hit_rows(spark, data_dir).where("success_class is not null and release_year is not null")
+    rows = io.cut_lineage(rows.select("listing_id", "success_class", features.primary_genre("genre").alias("primary_genre"), *feats))
+    known = {row["release_year"] for row in rows.select("release_year").distinct().collect()}
+
+    def predict(year: int) -> DataFrame:
+        model = models.fit_classifier(rows.filter(F.col("release_year") < year), "boosted")
+        return models.hit_probability(model, rows.filter(F.col("release_year") == year))
+
+    tested = [year for year in years if year in known and min(known) < year]
+    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
+        parts = list(pool.map(predict, tested))
+    none = rows.limit(0).withColumns({"hit_probability": F.lit(0.0), "predicted_class": F.lit(0)})
+    found = io.cut_lineage(reduce(DataFrame.unionByName, parts, none).select(
+        "listing_id", F.col("release_year").cast("int").alias("test_year"), "primary_genre", "success_class", "predicted_class", "hit_probability"))
+    out = output_dir(spark, out_dir)
+    if out:
+        io.write_table(found, f"{out}/backtest_predictions")
+    groups = F.array(F.lit("all:all"), F.concat(F.lit("year:"), F.col("test_year").cast("string")), F.concat(F.lit("genre:"), F.col("primary_genre")))
+    grouped = found.select(F.explode(groups).alias("split"), F.col("success_class").alias("actual"), F.col("predicted_class").alias("predicted"))
+    shares = grouped.groupBy("split").agg(F.avg("actual").alias("hit_share"))
+    dimension = F.substring_index("split", ":", 1)
+    return evaluation.classification_metrics(grouped).join(shares, "split").select(
+        dimension.alias("dimension"), F.substring("split", F.length(dimension) + 2, F.length("split")).alias("value"),
+        "row_count", "hit_share", "accuracy", "precision", "recall", "f1")
