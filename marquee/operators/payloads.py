@@ -30,7 +30,10 @@ def _positive(c: Column) -> Column:
 def flatten_catalog_responses(find: DataFrame, details: DataFrame, key: str = "key",
                               tv_fallback: bool = False) -> DataFrame:
     """First film result's id and date of each search response, then its budget,
-    revenue, title and votes from the detail responses; amounts <= 0 are null."""
+    revenue, title and votes from the detail responses; amounts <= 0 are null.
+
+    Of several detail responses for a film, the one with most votes counts, then
+    the one with the larger revenue, budget and title."""
     j = F.from_json("body", FIND_SCHEMA)
     first = F.try_element_at(j["movie_results"], F.lit(1))
     film_id, date = first["id"], first["release_date"]
@@ -41,7 +44,8 @@ def flatten_catalog_responses(find: DataFrame, details: DataFrame, key: str = "k
     d = details.select(F.from_json("body", DETAIL_SCHEMA).alias("d")).select(
         F.col("d.id").alias("film_id"), F.col("d.title").alias("title"),
         _positive(F.col("d.budget")).alias("budget"), _positive(F.col("d.revenue")).alias("revenue"),
-        F.col("d.vote_count").alias("vote_count")).dropDuplicates(["film_id"])
+        F.col("d.vote_count").alias("vote_count")).groupBy("film_id").agg(
+        F.max(F.struct("vote_count", "revenue", "budget", "title")).alias("d")).select("film_id", "d.*")
     return found.join(d, "film_id", "left").select(key, "film_id", "release_date", "title", "budget",
                                                    "revenue", "vote_count")
 

@@ -34,19 +34,22 @@ def pre_release_interest(spark: SparkSession, data_dir: str, out_dir: str | None
     films = interest_films(spark, data_dir)
     series = tables.load(spark, data_dir, "search_interest")
     out = output_dir(spark, out_dir)
-    path = f"{out}/pre_release_interest" if out else None
-    if path and io.is_complete(spark, path):
+    path, staged = f"{out}/pre_release_interest", f"{out}/_staging/pre_release_interest"
+    if out and not io.is_complete(spark, path) and io.is_complete(spark, staged):
+        # A former run stopped while it replaced the saved table.
+        io.write_table(spark.read.parquet(staged), path)
+    if out and io.is_complete(spark, path):
         saved = spark.read.parquet(path)
         todo = saved.filter(F.col("interest_avg").isNull()).select("listing_id", "tconst", "release_date")
         fresh = signals.pre_release_interest(todo, series, AS_OF, WINDOW_DAYS)
         filled = linkage.fill_missing(saved, fresh.select("listing_id", "interest_avg"),
                                       "listing_id", "interest_avg")
         result = io.materialize(spark, filled.select("listing_id", "tconst", "release_date", "interest_avg"),
-                                f"{out}/_staging/pre_release_interest")
+                                staged)
     else:
         result = signals.pre_release_interest(films, series, AS_OF, WINDOW_DAYS)
     result = result.select("listing_id", "tconst", "release_date", "interest_avg")
-    if path:
+    if out:
         io.write_table(result, path)
         return spark.read.parquet(path)
     return result
