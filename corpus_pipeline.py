@@ -1,7 +1,13 @@
 """Preparation of a document corpus for language-model training.
 
 Each stage takes the documents its predecessor kept and returns documents with
-the same columns; the last one returns their token ids.  ``run`` writes every
+the same columns; the last one returns their token ids.  Documents that hold a
+benchmark passage leave late, so the stages before never prefer them to others:
+text that a clean document shares with them stays in the clean one.
+
+In every stage, null and empty texts and rows without ``doc_id`` pass unchanged,
+rows that repeat a ``doc_id`` count as one document, and extra columns are kept.
+Empty tables give empty results.  ``run`` writes every
 stage as Parquet and reads it again, so a lost executor never costs more than
 the stage at hand.
 """
@@ -12,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.bpe import decode_ids, encode_texts
-from marquee.llm.decontaminate import remove_contaminated
+from marquee.llm.decontaminate import find_items, remove_contaminated
 from marquee.llm.line_dedup import clean_repeated_lines
 from marquee.llm.minhash import keep_one_of_each_group
 from marquee.llm.queries import toxicity_labels
@@ -26,14 +32,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return remove_category(docs, fit_chain(docs, labels, ["low_quality", "toxic"]), "toxic")
 
 
+def contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Ids of the documents that a later stage drops for a benchmark passage."""
+    found = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return Stored(found.where(F.size("matches") > 0).select("doc_id"), "contaminated").df
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return keep_one_of_each_group(docs)
+    """One document of each group that shares four fifths of its five-word shingles, a clean one if there is any."""
+    return keep_one_of_each_group(docs, last=contaminated(spark, docs, sf_dir))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds; ``n_chars`` follows the text."""
-    return clean_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cleaned = clean_repeated_lines(docs, last=contaminated(spark, docs, sf_dir))
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

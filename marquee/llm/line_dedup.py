@@ -54,10 +54,11 @@ def outermost(found: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, last: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` (byte offsets) of the lines and sentences that occur earlier in the ranking.
 
-    Rows without ``doc_id`` have no rank and take no part.
+    Rows without ``doc_id`` have no rank and take no part.  Documents whose
+    ``doc_id`` is in ``last`` rank behind all others.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in tx.blocks(frames):
@@ -67,9 +68,12 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     units = Stored(tx.with_bytes(docs.where(F.col("doc_id").isNotNull()))
                         .mapInPandas(cut, f"doc_id {kind}, start long, stop long, digest binary"), "lines").df
-    first = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    return (units.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
+    rank = F.struct("doc_id", "start")
+    if last is not None:
+        units = units.join(last.select("doc_id").distinct().withColumn("late", F.lit(1)), "doc_id", "left")
+        rank = F.struct(F.coalesce("late", F.lit(0)).alias("late"), "doc_id", "start")
+    first = units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return (units.join(first, "digest").where(rank != F.col("first"))
             .groupBy("doc_id").agg(outermost(F.collect_set(F.struct("start", "stop"))).alias("spans")))
 
 
@@ -106,9 +110,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
                     F.coalesce("removed", F.array().cast(SPAN_LIST)).alias("removed")))
 
 
-def clean_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with all its columns, repeated lines and sentences cut from ``text``."""
-    spans = repeated_units(docs, min_words).toDF("repeated_in", "repeated_spans")
+def clean_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, last: DataFrame | None = None) -> DataFrame:
+    """``docs`` with all its columns, repeated lines and sentences cut from ``text``.
+
+    Null texts stay null, and rows without ``doc_id`` stay as they are.  Rows that
+    repeat a ``doc_id`` count as one document.  Documents in ``last`` keep a unit
+    only if no other document has it.
+    """
+    spans = repeated_units(docs, min_words, last).toDF("repeated_in", "repeated_spans")
     whole = docs.select("doc_id", F.struct(*docs.columns).alias("whole"))
     return (whole.join(spans, F.col("doc_id") == F.col("repeated_in"), "left")
             .select(F.col("whole").withField("text", without_spans("whole.text", "repeated_spans")).alias("whole")).select("whole.*"))

@@ -201,7 +201,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     signed = Stored(signatures(docs, shingle_words), "signatures").df
     filled = signed.where("doc_id is not null and n_shingles > 0")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("head"))
-    heads = Stored(filled.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
+    heads = Stored(filled.join(classes.select(F.col("head").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
                    .select("doc_id", "buckets", "sketch"), "members")
     texts = tx.with_bytes(docs)
     links = Stored(confirm(leader_pairs(heads.df, percent), texts, shingle_words, percent), "confirmed")
@@ -217,7 +217,19 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Rows of ``docs`` with all their columns, one document of each group of near duplicates."""
-    copies = group_near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
+                           last: DataFrame | None = None) -> DataFrame:
+    """Rows of ``docs`` with all their columns, one document of each group of near duplicates.
+
+    The smallest id stays, but one whose ``doc_id`` is in ``last`` only if the
+    group has no other.  Null and empty texts and rows without ``doc_id`` stay.
+    Rows that repeat a ``doc_id`` stay or go together; they go only if every one
+    of their texts has a copy elsewhere.
+    """
+    groups = group_near_duplicates(docs, shingle_words, percent).where("doc_id is not null").select("doc_id", "component_id")
+    if last is not None:
+        groups = groups.join(last.select("doc_id").distinct().withColumn("late", F.lit(1)), "doc_id", "left")
+    rank = F.struct(*([F.coalesce("late", F.lit(0)).alias("late")] if last is not None else []), "doc_id")
+    best = groups.groupBy("component_id").agg(F.min(rank).getField("doc_id").alias("best"))
+    gone = groups.join(best, "component_id").groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("best")).alias("stays")).where(~F.col("stays"))
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
