@@ -8,7 +8,7 @@ later model does not trust them more than it can at scoring time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,7 @@ MAX_WORDS = 4_000
 MIN_TEXTS = 5
 FOLDS = 4
 RIDGE, STEPS, CLOSE = 0.3, 40, 1e-2
-# Rows a fit turns into numbers at once; all of them stay one byte per word.
+# Rows a fit turns into numbers at once; all of them stay one bit per word.
 FIT_ROWS = 2_000
 # Chi-square that a word must reach; among a million words without meaning, none is expected to.
 MIN_SCORE = 30.0
@@ -92,21 +92,32 @@ class Fit(NamedTuple):
     inverse: np.ndarray
 
 
-def fit_weights(held: np.ndarray, before: np.ndarray, labels: np.ndarray, rows: np.ndarray, start: Fit | None = None) -> Fit:
+class Inputs(NamedTuple):
+    """Packed word flags of all rows, how many there are, and the probabilities of the categories ``before``."""
+
+    packed: np.ndarray
+    flags: int
+    before: np.ndarray
+
+    def pieces(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some of the chosen rows at a time, and their inputs as numbers."""
+        for at in range(0, len(rows), FIT_ROWS):
+            chosen = rows[at:at + FIT_ROWS]
+            yield chosen, np.column_stack([np.unpackbits(self.packed[chosen], axis=1, count=self.flags), self.before[chosen]]).astype(np.float32, copy=False)
+
+
+def fit_weights(inputs: Inputs, labels: np.ndarray, rows: np.ndarray, start: Fit | None = None) -> Fit:
     """Logistic regression on the chosen rows with a ridge penalty, by Newton steps from ``start`` until they are small.
 
-    Inputs are the words ``held`` and the probabilities of the categories
-    ``before``.  The curvature costs far more than the slope, so it is taken
-    anew only when a step isn't well below the one before.
+    The curvature costs far more than the slope, so it is taken anew only when
+    a step isn't well below the one before.
     """
-    weights, inverse = start or (np.zeros(held.shape[1] + before.shape[1]), None)
+    weights, inverse = start or (np.zeros(inputs.flags + inputs.before.shape[1]), None)
     last = np.inf
     for _ in range(STEPS):
         for renew in (inverse is None, True):
             slope, curve = -RIDGE * weights, np.diag(np.full(len(weights), RIDGE)) if renew else None
-            for at in range(0, len(rows), FIT_ROWS):
-                chosen = rows[at:at + FIT_ROWS]
-                part = np.column_stack([held[chosen], before[chosen]])
+            for chosen, part in inputs.pieces(rows):
                 chance = probabilities(part, weights.astype(np.float32))
                 slope += (labels[chosen] - chance).astype(np.float32) @ part
                 if renew:
@@ -154,16 +165,17 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     if rows.empty:
         return Chain([], [])
     packed = np.frombuffer(b"".join(rows.pop("found")), np.uint8).reshape(len(rows), -1)
-    found, every, models = np.unpackbits(packed, axis=1, count=len(vocabulary) + 1).view(bool), np.arange(len(rows)), []
+    every, models = np.arange(len(rows)), []
     before = np.zeros((len(rows), 0), np.float32)
     for name in categories:
-        labels_of = rows[name].to_numpy()
-        whole = fit_weights(found, before, labels_of, every)
+        labels_of, inputs = rows[name].to_numpy(), Inputs(packed, len(vocabulary) + 1, before)
+        whole = fit_weights(inputs, labels_of, every)
         models.append((name, whole.weights))
         outside = np.zeros(len(rows))
         for part in range(FOLDS):
-            weights = fit_weights(found, before, labels_of, every[every % FOLDS != part], whole).weights
-            outside[part::FOLDS] = probabilities(np.column_stack([found[part::FOLDS], before[part::FOLDS]]), weights)
+            weights = fit_weights(inputs, labels_of, every[every % FOLDS != part], whole).weights.astype(np.float32)
+            for chosen, piece in inputs.pieces(every[part::FOLDS]):
+                outside[chosen] = probabilities(piece, weights)
         before = np.column_stack([before, outside.astype(np.float32)])
     return Chain(vocabulary, models)
 
