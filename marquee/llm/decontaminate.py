@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ from marquee.llm import text as tx
 WINDOW = 10
 # Benchmark text held by a task at once; a larger benchmark is searched part after part.
 ITEM_BYTES = 32 << 20
+# Pairs of equal suffixes looked at together; a text that repeats a word has one for each place in text and item.
+PAIRS = 1 << 20
 MATCHES = "array<struct<item_id:string,item_word:int,doc_word:int,n_words:int>>"
 
 
@@ -79,9 +82,14 @@ def match_shard(flat: np.ndarray, test: Suffixes) -> tuple[np.ndarray, np.ndarra
     keys, starts = keys[order], starts[order]
     wanted = suffix_keys(test.flat, test.starts, test.depth)
     low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
-    at, other = starts[tx.gather(low, high - low)], np.repeat(test.starts, high - low)
-    begins = (at == 0) | (flat[at - 1] != test.flat[other - 1]) | (flat[at - 1] == 0)
-    at, other = at[begins], other[begins]
+    cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // PAIRS)) + 1
+    found = []
+    for a, b in pairwise([0, *cuts, len(low)]):
+        sizes = high[a:b] - low[a:b]
+        at, other = starts[tx.gather(low[a:b], sizes)], np.repeat(test.starts[a:b], sizes)
+        begins = (at == 0) | (flat[at - 1] != test.flat[other - 1]) | (flat[at - 1] == 0)
+        found.append((at[begins], other[begins]))
+    at, other = map(np.concatenate, zip(*found))
     lengths = np.full(len(at), test.depth)
     padded, going = np.append(flat, 0), np.arange(len(at))
     while len(going):

@@ -24,6 +24,9 @@ DIMENSIONS = 1024
 MAX_LANGUAGES = 10_000
 UNKNOWN = "und"
 BLOCK_BYTES = 1 << 18
+# Bytes that a text counts for at least, so that a block holds some hundred texts, and the trigrams bundled at once.
+# A task's arrays grow with the product of the two, not with the letters of the block.
+TEXT_BYTES, GRAMS = 512, 1 << 13
 
 
 @cache
@@ -79,8 +82,13 @@ def trigram_vectors(grams: np.ndarray, dimensions: int) -> np.ndarray:
 def bundle(texts: list[str], groups: np.ndarray, n_groups: int, dimensions: int) -> np.ndarray:
     """Sum of trigram vectors for each group of texts."""
     grams, text_of, which = trigram_counts(texts)
-    counts = np.bincount(groups[text_of] * len(grams) + which, minlength=n_groups * len(grams))
-    return counts.reshape(n_groups, len(grams)).astype(np.float32) @ trigram_vectors(grams, dimensions)
+    group_of, sums = groups[text_of], np.zeros((n_groups, dimensions), np.float32)
+    for at in range(0, len(grams), GRAMS):
+        part = grams[at:at + GRAMS]
+        inside = which // GRAMS == at // GRAMS
+        counts = np.bincount(group_of[inside] * len(part) + which[inside] - at, minlength=n_groups * len(part))
+        sums += counts.reshape(n_groups, len(part)).astype(np.float32) @ trigram_vectors(part, dimensions)
+    return sums
 
 
 def _texts(frame: pd.DataFrame) -> list[str]:
@@ -95,7 +103,7 @@ def language_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[s
     """
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
-        for frame in tx.blocks(frames):
+        for frame in tx.blocks(frames, least=TEXT_BYTES):
             langs, groups = np.unique(frame["lang"].to_numpy(str), return_inverse=True)
             for lang, vector in zip(langs.tolist(), bundle(_texts(frame), groups, len(langs), dimensions)):
                 sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
@@ -124,7 +132,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
     dimensions = profile.shape[1] if prototypes else 0
 
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in tx.blocks(frames, BLOCK_BYTES):
+        for frame in tx.blocks(frames, BLOCK_BYTES, TEXT_BYTES):
             best, score = np.full(len(frame), len(langs) - 1), np.zeros(len(frame))
             if profile is not None:
                 bundles = bundle(_texts(frame), np.arange(len(frame)), len(frame), dimensions)

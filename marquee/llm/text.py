@@ -81,11 +81,14 @@ def with_bytes(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("doc_id", *columns, raw.alias("raw"))
 
 
-def blocks(frames: Iterator[pd.DataFrame], limit: int = BLOCK_BYTES) -> Iterator[pd.DataFrame]:
-    """Cut Arrow batches so that each piece holds about ``limit`` bytes of ``raw``, one row at least."""
+def blocks(frames: Iterator[pd.DataFrame], limit: int = BLOCK_BYTES, least: int = 0) -> Iterator[pd.DataFrame]:
+    """Cut Arrow batches so that each piece holds about ``limit`` bytes of ``raw``, one row at least.
+
+    Every row counts for ``least`` bytes or more, which bounds the rows of a piece.
+    """
     for frame in frames:
         if len(frame):
-            piece = np.cumsum(frame["raw"].str.len().to_numpy()) // limit
+            piece = np.cumsum(np.maximum(frame["raw"].str.len().to_numpy(), least)) // limit
             cuts = np.flatnonzero(np.diff(piece)) + 1
             for start, stop in zip([0, *cuts], [*cuts, len(frame)]):
                 yield frame.iloc[start:stop].reset_index(drop=True)

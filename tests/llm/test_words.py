@@ -2,13 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm import bpe, repetition, token_shards
+from marquee.llm import bpe, decontaminate, language_id, repetition, token_shards
 from marquee.llm import text as tx
 
 # Made up for the test: special tokens written out, combining marks, other scripts, long runs.
@@ -57,3 +59,46 @@ def test_repeated_windows_and_lines():
 
 def test_ranges_are_gathered_in_order():
     assert tx.gather(np.array([5, 0, 9]), np.array([2, 0, 3])).tolist() == [5, 6, 9, 10, 11]
+
+
+def test_bundles_equal_sums_of_bound_letters(monkeypatch):
+    monkeypatch.setattr(language_id, "GRAMS", 3)
+    texts, groups = ["Ab, ba ÜX", "", "baab", "x"], np.array([1, 0, 1, 2])
+    expected = np.zeros((3, 64))
+    for text, group in zip(texts, groups):
+        codes = [0, *(ord(c) if c.isalpha() else 0 for c in text.lower()), 0]
+        for a, b, c in zip(codes, codes[1:], codes[2:]):
+            if b:
+                signs = [np.roll(language_id.letter_vector(code, 64), turn) for code, turn in ((a, 2), (b, 1), (c, 0))]
+                expected[group] += np.prod(signs, axis=0)
+    assert (language_id.bundle(texts, groups, 3, 64) == expected).all()
+
+
+def peak_mb(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 2 ** 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_short_texts_need_little_memory():
+    """Short texts of a large alphabet hold nearly as many trigrams as letters."""
+    rng = np.random.default_rng(8)
+    raws = ["".join(map(chr, row)).encode() for row in rng.integers(0x4E00, 0x9FA0, (3000, 8))]
+
+    def run():
+        for block in tx.blocks(iter([pd.DataFrame({"raw": raws})]), language_id.BLOCK_BYTES, language_id.TEXT_BYTES):
+            language_id.bundle([r.decode() for r in block["raw"]], np.arange(len(block)), len(block), 1024)
+
+    assert peak_mb(run) < 200
+
+
+def test_a_text_of_one_repeated_word_needs_little_memory():
+    item = b"la " * 100
+    tests = decontaminate.item_suffixes([("i", item)], 10)
+    flat = np.append(np.ones(300_000, np.int64), 0)
+    at, _, lengths = decontaminate.match_shard(flat, tests[0])
+    assert set(at) == set(range(300_000 - 9)) and lengths.max() == 100
+    assert peak_mb(lambda: decontaminate.match_shard(flat, tests[0])) < 300
