@@ -8,7 +8,8 @@ later model does not trust them more than it can at scoring time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +28,10 @@ MAX_WORDS = 4_000
 # share: the telling words of a small language are in few of all texts.
 MIN_TEXTS = 5
 FOLDS = 4
-RIDGE, STEPS, CLOSE = 0.3, 40, 1e-2
-# Rows a fit turns into numbers at once; all of them stay one bit per word.
-FIT_ROWS = 2_000
+# Ridge penalty, most Newton steps, the step that ends a fit, and the share of the slope left in each step's solution.
+RIDGE, STEPS, CLOSE, SOLVED = 0.3, 40, 1e-2, 1e-3
+# Words of the labelled texts that a fit adds up at once.
+FIT_WORDS = 1 << 20
 # Chi-square that a word must reach; among a million words without meaning, none is expected to.
 MIN_SCORE = 30.0
 
@@ -71,76 +73,86 @@ def telling_words(rows: DataFrame, categories: Sequence[str]) -> list[bytes]:
     return [bytes(r["word"]) for r in best.collect()]
 
 
-def presence(raws: pd.Series, vocabulary: list[bytes]) -> np.ndarray:
-    """One row per text with 1 for each vocabulary word it holds, and a constant column."""
-    place = {word: i for i, word in enumerate(vocabulary)}
-    rows = np.zeros((len(raws), len(vocabulary) + 1), np.float32)
-    rows[:, -1] = 1
-    for i, raw in enumerate(raws):
-        rows[i, [place[word] for word in distinct_words(raw) & place.keys()]] = 1
-    return rows
-
-
-def probabilities(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+def held_words(raw: bytes, place: dict[bytes, int]) -> np.ndarray:
+    """Sorted numbers of the vocabulary words that a text holds, and one more number that every text has."""
+    return np.array([*sorted(place[word] for word in distinct_words(raw) & place.keys()), len(place)], np.int32)
 
 
-class Fit(NamedTuple):
-    """Weights of a logistic regression and the inverse curvature of its loss near them."""
-
-    weights: np.ndarray
-    inverse: np.ndarray
+def probability(sums: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
 
 class Inputs(NamedTuple):
-    """Packed word flags of all rows, how many there are, and the probabilities of the categories ``before``."""
-
-    packed: np.ndarray
-    flags: int
-    before: np.ndarray
-
-    def pieces(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some of the chosen rows at a time, and their inputs as numbers."""
-        for at in range(0, len(rows), FIT_ROWS):
-            chosen = rows[at:at + FIT_ROWS]
-            yield chosen, np.column_stack([np.unpackbits(self.packed[chosen], axis=1, count=self.flags), self.before[chosen]]).astype(np.float32, copy=False)
-
-
-def fit_weights(inputs: Inputs, labels: np.ndarray, rows: np.ndarray, start: Fit | None = None) -> Fit:
-    """Logistic regression on the chosen rows with a ridge penalty, by Newton steps from ``start`` until they are small.
-
-    The curvature costs far more than the slope, so it is taken anew only when
-    a step isn't well below the one before.
-    """
-    weights, inverse = start or (np.zeros(inputs.flags + inputs.before.shape[1]), None)
-    last = np.inf
+    """What a model sees of some texts: a matrix of words, kept as the numbers of those present, and of ``before``."""
+
+    words: np.ndarray     # numbers of each text's words, one text after the other
+    bounds: np.ndarray    # where each text's numbers start, and the end
+    n_words: int
+    before: np.ndarray    # probabilities of the categories before, a column each
+
+    @classmethod
+    def of(cls, held: Iterable[np.ndarray], n_words: int) -> Inputs:
+        """Inputs of the first model."""
+        held = list(held)
+        bounds = np.cumsum([0, *map(len, held)])
+        return cls(np.concatenate(held), bounds, n_words, np.zeros((len(held), 0)))
+
+    def followed_by(self, found: np.ndarray) -> Inputs:
+        """Inputs of the next model, given the probabilities of this one's category."""
+        return self._replace(before=np.column_stack([self.before, found]))
+
+    def pieces(self) -> Iterator[tuple[int, int]]:
+        """Ranges of texts with about ``FIT_WORDS`` words."""
+        return pairwise(np.unique([*np.searchsorted(self.bounds, np.arange(0, self.bounds[-1], FIT_WORDS)), len(self.before)]))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times a vector: each text's sum of weights."""
+        sums = [np.add.reduceat(weights[self.words[self.bounds[a]:self.bounds[b]]], self.bounds[a:b] - self.bounds[a]) for a, b in self.pieces()]
+        return np.concatenate(sums) + self.before @ weights[self.n_words:]
+
+    def turned_times(self, values: np.ndarray) -> np.ndarray:
+        """The transposed matrix times a vector: each input's sum over the texts that have it."""
+        sums = np.zeros(self.n_words)
+        for a, b in self.pieces():
+            spread = np.repeat(values[a:b], np.diff(self.bounds[a:b + 1]))
+            sums += np.bincount(self.words[self.bounds[a]:self.bounds[b]], spread, self.n_words)
+        return np.append(sums, values @ self.before)
+
+
+def newton_step(inputs: Inputs, slope: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Solve for the step by conjugate gradients, so that the curvature of all pairs of words is never held."""
+    scale = inputs.turned_times(spread) + RIDGE
+    step, rest, way = np.zeros(len(slope)), slope, slope / scale
+    energy = rest @ way
+    enough = SOLVED ** 2 * energy
+    while energy > enough:
+        curved = inputs.turned_times(spread * inputs.times(way)) + RIDGE * way
+        size = energy / (way @ curved)
+        step, rest = step + size * way, rest - size * curved
+        last, energy = energy, rest @ (rest / scale)
+        way = rest / scale + energy / last * way
+    return step
+
+
+def fit_weights(inputs: Inputs, labels: np.ndarray, used: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    """Logistic regression on the ``used`` rows with a ridge penalty, by Newton steps from ``start`` until they are small."""
+    weights = np.zeros(inputs.n_words + inputs.before.shape[1]) if start is None else start
     for _ in range(STEPS):
-        for renew in (inverse is None, True):
-            slope, curve = -RIDGE * weights, np.diag(np.full(len(weights), RIDGE)) if renew else None
-            for chosen, part in inputs.pieces(rows):
-                chance = probabilities(part, weights.astype(np.float32))
-                slope += (labels[chosen] - chance).astype(np.float32) @ part
-                if renew:
-                    part *= np.sqrt(np.maximum(chance * (1 - chance), 1e-4)).astype(np.float32)[:, None]
-                    curve += part.T @ part
-            if renew:
-                inverse = np.linalg.inv(curve)
-            step = inverse @ slope
-            size = np.abs(step).max()
-            if renew or size < 0.7 * last:
-                break
-        weights, last = weights + step, size
-        if size < CLOSE:
+        chance = probability(inputs.times(weights))
+        slope = inputs.turned_times(used * (labels - chance)) - RIDGE * weights
+        step = newton_step(inputs, slope, used * np.maximum(chance * (1 - chance), 1e-4))
+        weights = weights + step
+        if np.abs(step).max() < CLOSE:
             break
-    return Fit(weights, inverse)
+    return weights
 
 
-def chain_probabilities(inputs: np.ndarray, models: list[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
+def chain_probabilities(inputs: Inputs, models: list[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """Probability of each category, fed on to the later ones."""
     found = {}
     for name, weights in models:
-        found[name] = probabilities(inputs, weights)
-        inputs = np.column_stack([inputs, found[name]])
+        found[name] = probability(inputs.times(weights))
+        inputs = inputs.followed_by(found[name])
     return found
 
 
@@ -156,27 +168,27 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     stored = Stored(docs.select("doc_id", raw_text().alias("raw")).join(F.broadcast(chosen), "doc_id"), "labelled")
     vocabulary = telling_words(stored.df, categories)
 
+    place = {word: i for i, word in enumerate(vocabulary)}
+
     @F.pandas_udf("binary")
     def held(raws: pd.Series) -> pd.Series:
-        return pd.Series([bits.tobytes() for bits in np.packbits(presence(raws, vocabulary) > 0, axis=1)], dtype=object)
+        return raws.map(lambda raw: held_words(raw, place).tobytes())
 
     rows = stored.df.select("doc_id", held("raw").alias("found"), *categories).orderBy("doc_id").toPandas()
     stored.remove()
     if rows.empty:
         return Chain([], [])
-    packed = np.frombuffer(b"".join(rows.pop("found")), np.uint8).reshape(len(rows), -1)
-    every, models = np.arange(len(rows)), []
-    before = np.zeros((len(rows), 0), np.float32)
+    inputs = Inputs.of((np.frombuffer(found, np.int32) for found in rows.pop("found")), len(place) + 1)
+    fold, models = np.arange(len(rows)) % FOLDS, []
     for name in categories:
-        labels_of, inputs = rows[name].to_numpy(), Inputs(packed, len(vocabulary) + 1, before)
-        whole = fit_weights(inputs, labels_of, every)
-        models.append((name, whole.weights))
+        labels_of = rows[name].to_numpy()
+        whole = fit_weights(inputs, labels_of, np.ones(len(rows)))
+        models.append((name, whole))
         outside = np.zeros(len(rows))
         for part in range(FOLDS):
-            weights = fit_weights(inputs, labels_of, every[every % FOLDS != part], whole).weights.astype(np.float32)
-            for chosen, piece in inputs.pieces(every[part::FOLDS]):
-                outside[chosen] = probabilities(piece, weights)
-        before = np.column_stack([before, outside.astype(np.float32)])
+            weights = fit_weights(inputs, labels_of, (fold != part).astype(float), whole)
+            outside = np.where(fold == part, probability(inputs.times(weights)), outside)
+        inputs = inputs.followed_by(outside)
     return Chain(vocabulary, models)
 
 
@@ -184,7 +196,9 @@ def _scores(chain: Chain) -> Column:
     """Struct of the categories' probabilities of ``text``."""
     @F.pandas_udf(", ".join(f"{name} double" for name, _ in chain.models))
     def score(raws: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(chain_probabilities(presence(raws, chain.vocabulary), chain.models))
+        place = {word: i for i, word in enumerate(chain.vocabulary)}
+        inputs = Inputs.of((held_words(raw, place) for raw in raws), len(place) + 1)
+        return pd.DataFrame(chain_probabilities(inputs, chain.models))
 
     return score(raw_text())
 
