@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds; ``n_chars`` follows the text."""
+    """Documents without the passages that earlier documents hold; ``n_chars`` follows the text."""
     cleaned = clean_repeated_lines(docs, last=contaminated(spark, docs, sf_dir))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -1,16 +1,18 @@
-"""Removal of lines and sentences that an earlier document already holds.
+"""Removal of passages that earlier documents already hold.
 
 Lines and the sentences within them are normalised and hashed, digests are grouped over the whole corpus, and
 each digest keeps the occurrence ranked first (smallest ``doc_id``, then
-offset).  Every other occurrence is cut out; its offsets in the original text
-are kept beside the result.
+offset).  Other occurrences are repeated.  Where they follow each other in a
+text and make up a long run, they are cut out; their offsets in the original text
+are kept beside the result.  A lone short sentence or heading stays, since it
+repeats without being copied text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ from marquee.llm.scratch import Stored
 
 # Shorter lines (headings, list items, sign-offs) repeat without being copied text.
 MIN_WORDS = 5
+# Words that repeated units in a row need together to be cut.
+MIN_RUN = 25
 SPAN_LIST = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
 # White space after a full stop, question or exclamation mark, closing quotes and brackets between.
 SENTENCE_GAP = re.compile(rb"""(?<=[.!?])["')\]]*(\s+)""")
@@ -77,47 +81,72 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, last: DataFrame
             .groupBy("doc_id").agg(outermost(F.collect_set(F.struct("start", "stop"))).alias("spans")))
 
 
-@F.pandas_udf(T.StringType())
-def without_spans(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    """Each text without its spans of UTF-8 bytes and the white space after each; a line of which a part stays keeps its break."""
-    kept = []
-    for text, spans in zip(texts, removed):
-        if text is not None and spans is not None and len(spans):
-            raw, parts, at = text.encode(), [], 0
-            for span in spans:
-                if span["start"] > at:
-                    parts.append(raw[at:span["start"]])
-                at = span["stop"]
-                if raw[at:at + 1] != b"\n" or not parts or parts[-1].endswith(b"\n"):
-                    at += 1
-            text = b"".join([*parts, raw[at:]]).decode()
-        kept.append(text)
-    return pd.Series(kept, dtype=object)
-
-
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def long_runs(raw: bytes, spans: Sequence, min_words: int, min_run: int) -> list[tuple[int, int]]:
+    """The spans that hold ``min_run`` words or more together with their neighbours; fewer than ``min_words`` words lie between two neighbours."""
+    kept, run, total = [], [], 0
+    for start, stop in ((s["start"], s["stop"]) for s in spans):
+        if run and len(tx.words(raw[run[-1][1]:start])) >= min_words:
+            kept += run if total >= min_run else []
+            run, total = [], 0
+        run.append((start, stop))
+        total += len(tx.words(raw[start:stop]))
+    return kept + (run if total >= min_run else [])
+
+
+def without_spans(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without its spans and the white space after each; a line of which a part stays keeps its break."""
+    parts, at = [], 0
+    for start, stop in spans:
+        if start > at:
+            parts.append(raw[at:start])
+        at = stop
+        if raw[at:at + 1] != b"\n" or not parts or parts[-1].endswith(b"\n"):
+            at += 1
+    return b"".join([*parts, raw[at:]])
+
+
+def _cutting(min_words: int, min_run: int):
+    """Function of the columns text and repeated spans that gives the remaining ``text`` and the ``removed`` spans."""
+    @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", SPAN_LIST)]))
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        kept, removed = [], []
+        for text, spans in zip(texts, repeated):
+            cuts = []
+            if text is not None and spans is not None and len(spans):
+                raw = text.encode()
+                cuts = long_runs(raw, spans, min_words, min_run)
+                text = without_spans(raw, cuts).decode() if cuts else text
+            kept.append(text)
+            removed.append([{"start": start, "stop": stop} for start, stop in cuts])
+        return pd.DataFrame({"text": pd.Series(kept, dtype=object), "removed": pd.Series(removed, dtype=object)})
+
+    return cut
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_run: int = MIN_RUN) -> DataFrame:
     """``doc_id``, the remaining ``text`` and ``removed`` spans for every row of ``docs``.
 
-    Sentences that an earlier text holds leave like whole lines.  ``removed``
-    holds byte offsets in the original UTF-8 text; the line break after a
-    removed line goes with it.  Null texts stay null, texts without a repeated
-    line or sentence stay as they are, and a text all of whose lines are repeated
+    Lines and sentences of ``min_words`` words or more that an earlier text holds
+    leave where ``min_run`` words of them stand in a row; with ``min_run`` 0 each
+    leaves.  ``removed`` holds byte offsets in the original UTF-8 text; the line
+    break after a removed line goes with it.  Null texts stay null, texts without
+    a long repeated run stay as they are, and a text that is all repeated
     becomes empty.  Rows that repeat a ``doc_id`` count as the same document.
     """
-    spans = repeated_units(docs, min_words).withColumnRenamed("spans", "removed")
+    spans = repeated_units(docs, min_words)
     return (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(spans, "doc_id", "left")
-            .select("doc_id", without_spans("text", "removed").alias("text"),
-                    F.coalesce("removed", F.array().cast(SPAN_LIST)).alias("removed")))
+            .select("doc_id", _cutting(min_words, min_run)("text", "spans").alias("cut")).select("doc_id", "cut.*"))
 
 
-def clean_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, last: DataFrame | None = None) -> DataFrame:
-    """``docs`` with all its columns, repeated lines and sentences cut from ``text``.
+def clean_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, last: DataFrame | None = None, min_run: int = MIN_RUN) -> DataFrame:
+    """``docs`` with all its columns, long runs of repeated lines and sentences cut from ``text``.
 
     Null texts stay null, and rows without ``doc_id`` stay as they are.  Rows that
-    repeat a ``doc_id`` count as one document.  Documents in ``last`` keep a unit
-    only if no other document has it.
+    repeat a ``doc_id`` count as one document.  Documents in ``last`` keep a
+    passage only if no other document has it.
     """
     spans = repeated_units(docs, min_words, last).toDF("repeated_in", "repeated_spans")
     whole = docs.select("doc_id", F.struct(*docs.columns).alias("whole"))
-    return (whole.join(spans, F.col("doc_id") == F.col("repeated_in"), "left")
-            .select(F.col("whole").withField("text", without_spans("whole.text", "repeated_spans")).alias("whole")).select("whole.*"))
+    cut = _cutting(min_words, min_run)("whole.text", "repeated_spans")
+    return (whole.join(spans, F.col("doc_id") == F.col("repeated_in"), "left").select("whole", cut.alias("cut"))
+            .select(F.col("whole").withField("text", F.col("cut.text")).alias("whole")).select("whole.*"))

@@ -96,7 +96,7 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier document holds, with the spans removed."""
+    """Every document without the long passages that earlier documents hold, with the spans removed."""
     return remove_repeated_lines(_table(spark, data_dir, "documents"))
 
 

@@ -117,7 +117,7 @@ def test_matches_equal_brute_force(spark):
 def test_repeated_lines_leave_with_their_offsets(spark):
     rows = [(1, "first line of five words\nown words here"), (2, "é own\nFirst  line of FIVE words\nlast"), (3, "first line of five words"),
             (4, "short line\nshort line"), (5, None), (6, "one two three four five\none two three four five")]
-    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_run=0).collect()}
     assert found[1]["text"] == rows[0][1] and found[4]["text"] == rows[3][1] and found[5]["text"] is None
     assert found[2]["text"] == "é own\nlast" and found[3]["text"] == "" and found[6]["text"] == "one two three four five\n"
     for doc in (2, 3):
@@ -128,12 +128,37 @@ def test_repeated_lines_leave_with_their_offsets(spark):
 def test_repeated_sentences_leave_lines_that_differ(spark):
     rows = [(1, "One two three four five. Own words of the first text."), (2, "Here is a new start. One two three four five.\nnext line"),
             (3, "one two  three four five. Here is a new start.\nlast"), (4, "One two three four five. Yes.\nHe said é. One two three four five. So it ends here now.")]
-    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_run=0).collect()}
     assert [found[i]["text"] for i in range(1, 5)] == [rows[0][1], "Here is a new start. \nnext line", "last",
                                                        "Yes.\nHe said é. So it ends here now."]
     assert [tuple(s) for s in found[3]["removed"]] == [(0, 25), (26, 46)]
 
 
+def test_long_repeated_runs_leave_as_a_plain_search_finds(spark):
+    """Texts mix sentences of a common stock; a lone repeated one stays, a run of 25 words goes."""
+    rng = random.Random(4)
+    stock = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randrange(6, 12))) + "." for _ in range(60)]
+    texts = {i: [[stock[(at + k) % 60] for k in range(n)] for at, n in zip(rng.choices(range(60), k=4), rng.choices([1, 1, 2, 4, 7], k=4))]
+             for i in range(40)}
+    seen, expected = set(), {}
+    for i, lines in texts.items():
+        kept, run = [], []
+        for sentence in [s for line in lines for s in line] + [None]:
+            if sentence in seen:
+                run.append(sentence)
+                continue
+            kept += run if sum(len(s.split()) for s in run) < 25 else []
+            run = []
+            if sentence:
+                kept.append(sentence)
+                seen.add(sentence)
+        expected[i] = " ".join(kept).split()
+    rows = [(i, "\n".join(" ".join(line) for line in lines)) for i, lines in texts.items()]
+    found = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert {i: r.text.split() for i, r in found.items()} == expected
+    assert 0 < sum(len(r.removed) > 0 for r in found.values()) < 40
+
+
 def test_likelihoods(spark, small_dir):
     """Held-out texts score better than under smoothed word counts."""
     found = queries.document_likelihoods(spark, small_dir).toPandas()

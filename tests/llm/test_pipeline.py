@@ -17,7 +17,7 @@ def sentence(rng, n):
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     rng, folder = random.Random(8), str(tmp_path_factory.mktemp("corpus"))
-    item, shared, near, other = (sentence(rng, n) for n in (15, 12, 60, 40))
+    item, shared, near, other = (sentence(rng, n) for n in (15, 30, 60, 40))
     texts = {1: f"{shared}\n{item}", 2: f"own start\n{shared}", 3: f"{near} {item}", 4: f"{near} {item[:20]}", 5: other, 6: other, 7: None, 8: ""}
     rows = [(i, t, "en", "web", len(t or "")) for i, t in texts.items()]
     rows += [(i, sentence(rng, 30) + (" moron" if i % 5 == 0 else ""), "en", "web", 1) for i in range(100, 300)]
