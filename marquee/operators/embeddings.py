@@ -8,6 +8,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.sources import io
+
 
 def pool_embeddings(vectors: DataFrame, films: DataFrame, key: str = "tconst", col: str = "embedding"
                     ) -> DataFrame:
@@ -15,11 +17,12 @@ def pool_embeddings(vectors: DataFrame, films: DataFrame, key: str = "tconst", c
     zero vectors for films without any.  Aggregation is MLlib's ``Summarizer``,
     which keeps one running vector per film and task."""
     vec = vectors.select(key, array_to_vector(F.col(col).cast("array<double>")).alias("_v"))
-    width = vectors.select(F.max(F.size(col))).scalar()
     pooled = vec.groupBy(key).agg(Summarizer.metrics("mean", "sum", "count").summary(F.col("_v")).alias("s"))
-    pooled = pooled.select(key, vector_to_array("s.mean").alias("mean_embedding"),
-                           vector_to_array("s.sum").alias("sum_embedding"),
-                           F.col("s.count").alias("review_count"))
+    # Stored, as the vectors' width is read from the pooled rows too.
+    pooled = io.cut_lineage(pooled.select(key, vector_to_array("s.mean").alias("mean_embedding"),
+                                          vector_to_array("s.sum").alias("sum_embedding"),
+                                          F.col("s.count").alias("review_count")))
+    width = pooled.select(F.max(F.size("mean_embedding"))).scalar()
     zeros = F.array_repeat(F.lit(0.0), width.cast("int"))
     out = films.select(key).distinct().join(pooled, key, "left")
     return out.select(key, F.coalesce("mean_embedding", zeros).alias("mean_embedding"),
@@ -33,15 +36,16 @@ def reduce_embeddings(df: DataFrame, key: str = "tconst", col: str = "mean_embed
 
     Uses min(k, rows, width) components, fixes each component's sign so its
     largest loading is positive, and pads with zeros to ``k`` columns.  Only the
-    component matrix (width x k) reaches the Spark driver.
+    component matrix (width x k) reaches the Spark driver.  The vectors are
+    stored first, since fitting reads them several times.
     """
-    vec = df.select(key, array_to_vector(F.col(col).cast("array<double>")).alias("_v"))
+    vec = io.cut_lineage(df.select(key, array_to_vector(F.col(col).cast("array<double>")).alias("_v")))
     centred = StandardScaler(withMean=True, withStd=False, inputCol="_v", outputCol="_c").fit(vec).transform(vec)
     n = centred.count()
     width = len(centred.select("_v").first()["_v"]) if n else 0
     m = max(0, min(k, n, width))
     if m == 0:
-        return df.select(key, *[F.lit(0.0).alias(f"{prefix}{i + 1}") for i in range(k)])
+        return vec.select(key, *[F.lit(0.0).alias(f"{prefix}{i + 1}") for i in range(k)])
     model = PCA(k=m, inputCol="_c", outputCol="_p").fit(centred)
     pc = model.pc.toArray()
     signs = [1.0 if pc[abs(pc[:, j]).argmax(), j] >= 0 else -1.0 for j in range(m)]

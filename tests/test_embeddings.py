@@ -41,3 +41,18 @@ def test_reduce_pads_when_rows_are_few(spark):
     assert len(out[0]) == 33
     for r in out:
         assert all(r[f"pc_{j}"] == 0.0 for j in range(4, 33))
+
+
+def test_vectors_are_made_once(spark):
+    from pyspark.sql import functions as F
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def vector(i):
+        made.add(1)
+        return [float(i % 7), float(i % 5), 1.0]
+
+    vectors = spark.range(40).select(F.concat(F.lit("f"), F.col("id") % 8).alias("tconst"), vector("id").alias("embedding"))
+    pooled = embeddings.pool_embeddings(vectors, vectors.select("tconst"))
+    assert len(embeddings.reduce_embeddings(pooled, k=2).collect()) == 8
+    assert made.value == 40
